@@ -15,6 +15,7 @@ from fluxcast.operators.events import daily_peak, flare_episodes as episodes_of,
 from fluxcast.operators.forecast import load_bundle
 from fluxcast.operators.grid import fill_gaps, regular_grid as grid_of
 from fluxcast.operators.resample import archive_minute_means, archive_readings, hourly_rollup
+from fluxcast.plans.sql_parts import ARCHIVE_MINUTES, cls, filled, grid, log, neighbours
 from fluxcast.session import scratch_path
 from fluxcast.sources import files, tables
 
@@ -153,3 +154,80 @@ def write_observations(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not files.write_observations(obs, path):
         return obs.where(F.lit(False))
     return files.read_observations(spark, path).select("series_id", "timestamp", "long_flux", "short_flux", "goes_class")
+
+
+# Reference SQL (DuckDB) restating each job's result, compared with the jobs in tests.
+
+FLARE_CLASS_SQL = f"""WITH {ARCHIVE_MINUTES}
+SELECT source_file, ts AS "timestamp", xrsb, {cls('xrsb')} AS goes_class FROM archive"""
+
+LOG_FLUX_SQL = f"""WITH {ARCHIVE_MINUTES}
+SELECT source_file, ts AS "timestamp", {log('xrsb')} AS log_long, {log('xrsa')} AS log_short FROM archive"""
+
+STANDARDIZE_SQL = f"""WITH {ARCHIVE_MINUTES},
+sc AS (
+  SELECT max(CASE WHEN role = 'x_mean' AND position = 0 THEN value END) AS m0,
+         max(CASE WHEN role = 'x_scale' AND position = 0 THEN value END) AS s0,
+         max(CASE WHEN role = 'x_mean' AND position = 1 THEN value END) AS m1,
+         max(CASE WHEN role = 'x_scale' AND position = 1 THEN value END) AS s1
+  FROM model_params WHERE model_id = 'block_w12_b3'
+),
+z AS (SELECT source_file, ts, ({log('xrsb')} - m0) / s0 AS z_long, ({log('xrsa')} - m1) / s1 AS z_short, m0, s0, m1, s1 FROM archive, sc)
+SELECT source_file, ts AS "timestamp", z_long, z_short, z_long * s0 + m0 AS back_long, z_short * s1 + m1 AS back_short FROM z"""
+
+MINUTE_MEAN_SQL = f"""WITH {ARCHIVE_MINUTES}
+SELECT series_id, ts AS "timestamp", long_flux, short_flux FROM archive_minutes"""
+
+REGULAR_GRID_SQL = f"""WITH {ARCHIVE_MINUTES},{grid('archive_minutes', 'series_id')}
+SELECT series_id, ts AS "timestamp", long_flux, short_flux FROM grid"""
+
+
+def _fill_sql(method: str) -> str:
+    return f"""WITH {ARCHIVE_MINUTES},{grid('archive_minutes', 'series_id')},{neighbours('grid', 'series_id')}
+SELECT series_id, ts AS "timestamp", {filled('long_flux', 'l', method)} AS long_flux, {filled('short_flux', 's', method)} AS short_flux FROM nb"""
+
+
+INTERPOLATE_TIME_SQL = _fill_sql("interpolate")
+FORWARD_FILL_SQL = _fill_sql("ffill")
+BACKWARD_FILL_SQL = _fill_sql("bfill")
+
+GAP_RUNS_SQL = f"""WITH {ARCHIVE_MINUTES},
+obs AS (SELECT DISTINCT series_id, date_trunc('minute', ts) AS ts FROM archive),
+prev AS (SELECT series_id, ts, lag(ts) OVER (PARTITION BY series_id ORDER BY ts) AS p FROM obs)
+SELECT series_id, p + INTERVAL 1 MINUTE AS gap_start, ts - INTERVAL 1 MINUTE AS gap_end,
+       CAST((epoch_us(ts) - epoch_us(p)) / 60000000 AS BIGINT) - 1 AS minutes
+FROM prev WHERE p IS NOT NULL AND epoch_us(ts) - epoch_us(p) > 60000000"""
+
+DAILY_PEAK_CLASS_SQL = f"""WITH {ARCHIVE_MINUTES},
+ranked AS (
+  SELECT series_id, CAST(ts AS DATE) AS day, ts, long_flux,
+         row_number() OVER (PARTITION BY series_id, CAST(ts AS DATE) ORDER BY long_flux DESC, ts) AS r
+  FROM archive_minutes WHERE long_flux IS NOT NULL
+)
+SELECT series_id, day, long_flux AS peak_flux, ts AS peak_time, {cls('long_flux')} AS peak_class FROM ranked WHERE r = 1"""
+
+FLARE_EPISODES_SQL = f"""WITH {ARCHIVE_MINUTES},
+mx AS (
+  SELECT series_id, ts, long_flux,
+         epoch_us(ts) // 60000000 - row_number() OVER (PARTITION BY series_id ORDER BY ts) AS island
+  FROM archive_minutes WHERE {cls('long_flux')} IN ('M', 'X')
+),
+ep AS (SELECT series_id, min(ts) AS episode_start, max(ts) AS episode_end, count(*) AS minutes, max(long_flux) AS peak_flux FROM mx GROUP BY series_id, island)
+SELECT series_id, episode_start, episode_end, minutes, peak_flux, {cls('peak_flux')} AS peak_class FROM ep"""
+
+HOURLY_PROFILE_SQL = f"""WITH {ARCHIVE_MINUTES},
+hm AS (SELECT series_id, CAST(ts AS DATE) AS day, date_trunc('hour', ts) AS h, avg(long_flux) AS long_flux FROM archive_minutes GROUP BY ALL),
+hb AS (SELECT series_id, day, min(h) AS lo, max(h) AS hi FROM hm GROUP BY ALL),
+span AS (SELECT series_id, day, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM hb)
+SELECT s.series_id, s.day, CAST(hour(s.h) AS INTEGER) AS hour, hm.long_flux, {cls('hm.long_flux')} AS class
+FROM span s LEFT JOIN hm USING (series_id, day, h)"""
+
+ORDER_BY_TIME_SQL = f"""WITH {ARCHIVE_MINUTES}
+SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY ts, source_file) AS rn, ts AS "timestamp", source_file, xrsa, xrsb FROM archive"""
+
+TIME_RANGE_SQL = f"""WITH {ARCHIVE_MINUTES}
+SELECT series_id, date_trunc('minute', ts) AS "timestamp", xrsb AS long_flux, xrsa AS short_flux FROM archive
+WHERE date_trunc('minute', ts) BETWEEN TIMESTAMP '2024-06-10 00:00:00' AND TIMESTAMP '2024-06-12 00:00:00'"""
+
+OBSERVATIONS_SQL = f"""WITH {ARCHIVE_MINUTES}
+SELECT series_id, ts AS "timestamp", long_flux, short_flux, {cls('long_flux')} AS goes_class FROM archive_minutes"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fluxcast.functions import flare_class, floor_minute as floor_to_minute, log_flux, parse_iso_utc
 from fluxcast.operators import feed as feed_ops
 from fluxcast.operators.resample import archive_minute_means, archive_readings, minute_mean
+from fluxcast.plans.sql_parts import ARCHIVE_MINUTES, FEED_PAIRS, cls, is_nan, iso, log, nn, utc
 from fluxcast.session import scratch_path
 from fluxcast.sources import tables
 
@@ -212,3 +213,82 @@ def source_overlap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n_minutes"), F.avg("d").alias("mean_abs_log_diff"), F.max("d").alias("max_abs_log_diff")
     )
+
+
+SELECT_CHANNEL_SQL = f"""
+SELECT series_id, {utc('snapshot_at')} AS snapshot_at, time_tag, flux AS long_flux FROM flux_feed WHERE energy = '0.1-0.8nm'"""
+
+PAIR_CHANNELS_SQL = f"""
+SELECT l.series_id, {utc('l.snapshot_at')} AS snapshot_at, l.time_tag, l.flux AS long_flux, s.flux AS short_flux
+FROM flux_feed l JOIN flux_feed s ON l.series_id = s.series_id AND l.snapshot_at = s.snapshot_at AND l.time_tag = s.time_tag
+WHERE l.energy = '0.1-0.8nm' AND s.energy = '0.05-0.4nm'"""
+
+FLOOR_MINUTE_SQL = f"""
+SELECT series_id, {utc('snapshot_at')} AS snapshot_at, time_tag, energy, date_trunc('minute', {iso('time_tag')}) AS minute FROM flux_feed"""
+
+DAY_SLICE_SQL = f"""WITH {FEED_PAIRS}
+SELECT series_id, reading_time AS "timestamp", long_flux, short_flux, {cls('long_flux')} AS goes_class FROM feed_pairs
+WHERE reading_time BETWEEN TIMESTAMP '2024-06-25 00:00:00' AND TIMESTAMP '2024-06-25 23:59:59'"""
+
+VALIDATE_FEED_RECORDS_SQL = f"""WITH r AS (
+  SELECT series_id, {utc('snapshot_at')} AS snapshot_at, time_tag, energy, flux,
+         max(CASE WHEN energy = '0.1-0.8nm' THEN 1 ELSE 0 END) OVER k AS has_long,
+         max(CASE WHEN energy = '0.05-0.4nm' THEN 1 ELSE 0 END) OVER k AS has_short
+  FROM flux_feed WINDOW k AS (PARTITION BY series_id, snapshot_at, time_tag)
+),
+c AS (
+  SELECT *, CASE
+    WHEN energy NOT IN ('0.1-0.8nm', '0.05-0.4nm') THEN 'band'
+    WHEN {iso('time_tag')} IS NULL THEN 'time'
+    WHEN flux IS NULL OR {is_nan('flux')} THEN 'missing'
+    WHEN flux < 0 THEN 'negative'
+    WHEN (energy = '0.1-0.8nm' AND has_short = 0) OR (energy = '0.05-0.4nm' AND has_long = 0) THEN 'unpaired'
+  END AS reason FROM r
+)
+SELECT series_id, snapshot_at, time_tag, energy, flux, reason FROM c WHERE reason IS NOT NULL"""
+
+FEED_LATEST_REVISION_SQL = f"""WITH r AS (
+  SELECT series_id, time_tag, energy, {utc('snapshot_at')} AS snapshot_at, flux,
+         row_number() OVER (PARTITION BY series_id, time_tag, energy ORDER BY snapshot_at DESC) AS k,
+         count(*) OVER (PARTITION BY series_id, time_tag, energy) AS n_copies
+  FROM flux_feed
+)
+SELECT series_id, time_tag, energy, snapshot_at, flux, n_copies FROM r WHERE k = 1"""
+
+UNION_SOURCES_SQL = f"""WITH {FEED_PAIRS}, {ARCHIVE_MINUTES}
+SELECT series_id, date_trunc('minute', ts) AS "timestamp", {nn('xrsb')} AS long_flux, {nn('xrsa')} AS short_flux FROM archive
+UNION ALL
+SELECT series_id, date_trunc('minute', reading_time), long_flux, short_flux FROM feed_pairs"""
+
+_ROUTED_TEMPLATE = f"""{FEED_PAIRS}, {ARCHIVE_MINUTES},
+routed AS (
+  SELECT 'archive' AS source, series_id, date_trunc('minute', ts) AS ts, {nn('xrsb')} AS long_flux, {nn('xrsa')} AS short_flux
+  FROM archive WHERE CAST(ts AS DATE) BETWEEN CAST(TIMESTAMP '@start' AS DATE) AND CAST(TIMESTAMP '@cutoff' - INTERVAL 1 SECOND AS DATE)
+    AND TIMESTAMP '@start' < TIMESTAMP '@cutoff'
+  UNION ALL
+  SELECT 'feed', series_id, date_trunc('minute', reading_time), long_flux, short_flux FROM feed_pairs
+  WHERE date_trunc('minute', reading_time) BETWEEN greatest(TIMESTAMP '@start', TIMESTAMP '@cutoff') AND TIMESTAMP '@end'
+    AND TIMESTAMP '@end' >= TIMESTAMP '@cutoff'
+)"""
+
+
+
+def _routed(start: str, end: str, cutoff: str) -> str:
+    return _ROUTED_TEMPLATE.replace("@start", start).replace("@end", end).replace("@cutoff", cutoff)
+
+
+ROUTE_SOURCES_SQL = f"""WITH {_routed('2024-06-15 00:00:00', '2024-06-28 12:00:00', '2024-06-21 12:00:00')}
+SELECT source, series_id, ts AS "timestamp", long_flux, short_flux FROM routed"""
+
+INGEST_OBSERVATIONS_SQL = f"""WITH {_routed('2024-06-01 00:00:00', '2024-06-28 12:00:00', '2024-06-21 12:00:00')},
+m AS (SELECT series_id, ts, avg(long_flux) AS long_flux, avg(short_flux) AS short_flux FROM routed GROUP BY ALL)
+SELECT series_id, ts AS "timestamp", long_flux, short_flux, {cls('long_flux')} AS goes_class FROM m
+WHERE ts BETWEEN TIMESTAMP '2024-06-01 00:00:00' AND TIMESTAMP '2024-06-28 12:00:00'"""
+
+SOURCE_OVERLAP_DIFF_SQL = f"""WITH {FEED_PAIRS}, {ARCHIVE_MINUTES},
+d AS (
+  SELECT a.series_id, abs({log('a.long_flux')} - {log('f.long_flux')}) AS d
+  FROM archive_minutes a JOIN feed_minutes f ON a.series_id = f.series_id AND a.ts = f.ts
+  WHERE a.long_flux IS NOT NULL AND f.long_flux IS NOT NULL
+)
+SELECT series_id, count(*) AS n_minutes, avg(d) AS mean_abs_log_diff, max(d) AS max_abs_log_diff FROM d GROUP BY series_id"""
