@@ -19,6 +19,7 @@ from fluxcast.operators import scoring
 from fluxcast.operators.feed import feed_minute_means
 from fluxcast.operators.forecast import load_bundle
 from fluxcast.operators.scoring import RUN_KEYS
+from fluxcast.plans.sql_parts import FEED_PAIRS, FORECASTS, cls, is_nan, log, nn
 from fluxcast.session import scratch_path
 from fluxcast.sources import files, tables
 
@@ -217,3 +218,90 @@ def write_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     names = named.select(*RUN_KEYS, "file_name").distinct()
     return names.join(written, ["series_id", "file_name"]).select(*RUN_KEYS, "file_name", "n_rows", "first_time", "last_time")
+
+
+_HOURS = f"""{FORECASTS},
+hm AS (SELECT series_id, model, origin, date_trunc('hour', ts) AS h, avg({nn('long_flux_pred')}) AS p FROM fc GROUP BY ALL),
+hb AS (SELECT series_id, model, origin, min(h) AS lo, max(h) AS hi FROM hm GROUP BY ALL),
+span AS (SELECT series_id, model, origin, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM hb),
+hours AS (SELECT s.series_id, s.model, s.origin, s.h, hm.p, {cls('hm.p')} AS c FROM span s LEFT JOIN hm USING (series_id, model, origin, h))"""
+
+HOURLY_ROLLUP_SQL = f"""WITH {_HOURS}
+SELECT series_id, model, origin, h AS "timestamp", p AS long_flux_pred, c AS goes_class_pred FROM hours"""
+
+HOURLY_LABELS_SQL = f"""WITH {_HOURS},
+full_runs AS (SELECT series_id, model, origin FROM hours GROUP BY ALL HAVING count(*) = 24)
+SELECT series_id, model, origin, CAST(hour(h) AS INTEGER) AS hour,
+       CAST(CASE WHEN hour(h) % 12 = 0 THEN 12 ELSE hour(h) % 12 END AS VARCHAR) || CASE WHEN hour(h) < 12 THEN 'AM' ELSE 'PM' END AS time_label,
+       c || '-Class' AS level, CAST(list_position(['A', 'B', 'C', 'M', 'X'], c) - 1 AS INTEGER) AS class_index
+FROM hours JOIN full_runs USING (series_id, model, origin)"""
+
+FORMAT_TIME_SQL = f"""WITH {FORECASTS}
+SELECT series_id, model, ts AS "timestamp", strftime(ts, '%Y-%m-%d %H:%M:%S') AS time_text, strftime(ts, '%Y_%m_%d') AS day_label FROM fc"""
+
+LINEAR_FLUX_SQL = f"""WITH {FORECASTS}
+SELECT series_id, model, ts AS "timestamp", log10(long_flux_pred) AS log_pred, pow(10, log10(long_flux_pred)) AS linear
+FROM fc WHERE isfinite(long_flux_pred) AND long_flux_pred > 0"""
+
+_ALIGNED = f"""{FORECASTS}, {FEED_PAIRS},
+al AS (
+  SELECT fc.series_id, fc.model, fc.origin, fc.ts, fc.long_flux_pred, m.long_flux,
+         {cls('fc.long_flux_pred')} AS goes_class_pred, {cls('m.long_flux')} AS goes_class
+  FROM fc JOIN feed_minutes m ON fc.series_id = m.series_id AND fc.ts = m.ts
+)"""
+
+ALIGN_FORECAST_ACTUAL_SQL = f"""WITH {_ALIGNED}
+SELECT series_id, model, origin, ts AS "timestamp", long_flux_pred, long_flux, goes_class_pred, goes_class FROM al"""
+
+CLASS_ACCURACY_SQL = f"""WITH {_ALIGNED}
+SELECT series_id, model, origin, count(*) AS n, avg(CASE WHEN goes_class_pred = goes_class THEN 1.0 ELSE 0.0 END) AS accuracy FROM al GROUP BY ALL"""
+
+CLASS_CONFUSION_SQL = f"""WITH {_ALIGNED}
+SELECT model, goes_class AS actual_class, goes_class_pred AS pred_class, count(*) AS n FROM al GROUP BY ALL"""
+
+FORECAST_ERROR_BY_LEAD_SQL = f"""WITH {_ALIGNED}
+SELECT model, CAST(floor((epoch_us(ts) - epoch_us(origin)) / 3600000000) AS INTEGER) AS lead_hour, count(*) AS n,
+       avg(abs({log('long_flux_pred')} - {log('long_flux')})) AS mae_log
+FROM al WHERE long_flux_pred IS NOT NULL AND NOT {is_nan('long_flux_pred')} AND long_flux IS NOT NULL GROUP BY ALL"""
+
+HOURLY_CLASS_ACCURACY_SQL = f"""WITH {_HOURS}, {FEED_PAIRS},
+ah AS (SELECT series_id, date_trunc('hour', ts) AS h, avg(long_flux) AS a FROM feed_minutes GROUP BY ALL)
+SELECT series_id, model, origin, count(*) AS n, avg(CASE WHEN c = {cls('a')} THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM hours JOIN ah USING (series_id, h) GROUP BY ALL"""
+
+PEAK_WEIGHTED_MSE_SQL = f"""WITH {_ALIGNED},
+ys AS (SELECT max(CASE WHEN role = 'y_mean' THEN value END) AS ym, max(CASE WHEN role = 'y_scale' THEN value END) AS ysc
+       FROM model_params WHERE model_id = 'ridge_w12'),
+tu AS (SELECT model, ({log('long_flux')} - ym) / ysc AS t, ({log('long_flux_pred')} - ym) / ysc AS u
+       FROM al, ys WHERE long_flux_pred IS NOT NULL AND NOT {is_nan('long_flux_pred')} AND long_flux IS NOT NULL)
+SELECT model, count(*) AS n, sum(exp(t) * pow(u - t, 2)) / count(*) AS loss FROM tu GROUP BY model"""
+
+PERSISTENCE_ACCURACY_SQL = f"""WITH {FORECASTS}, {FEED_PAIRS},
+o AS (SELECT DISTINCT series_id, origin FROM fc),
+held AS (
+  SELECT o.series_id, o.origin, arg_max(m.long_flux, m.ts) AS v
+  FROM o JOIN feed_minutes m ON m.series_id = o.series_id AND m.ts < o.origin AND m.long_flux IS NOT NULL GROUP BY ALL
+),
+act AS (
+  SELECT h.series_id, h.origin, {cls('h.v')} AS hc, {cls('m.long_flux')} AS c
+  FROM held h JOIN feed_minutes m ON m.series_id = h.series_id AND m.ts >= h.origin AND m.ts < h.origin + INTERVAL 1 DAY
+)
+SELECT series_id, origin, count(*) AS n, avg(CASE WHEN c = hc THEN 1.0 ELSE 0.0 END) AS accuracy FROM act GROUP BY ALL"""
+
+_DISTINCT_RUNS = """
+r AS (SELECT series_id, model, origin, ts, first(long_flux_pred) AS long_flux_pred FROM fc GROUP BY series_id, model, origin, ts)"""
+
+OVERLAY_SERIES_SQL = f"""WITH {FORECASTS}, {FEED_PAIRS}, {_DISTINCT_RUNS},
+sp AS (SELECT series_id, model, origin, min(ts) AS lo, max(ts) AS hi FROM r GROUP BY ALL),
+a AS (
+  SELECT sp.series_id, sp.model, sp.origin, m.ts, m.long_flux
+  FROM sp JOIN feed_minutes m ON m.series_id = sp.series_id AND m.ts BETWEEN sp.lo AND sp.hi WHERE m.long_flux IS NOT NULL
+)
+SELECT series_id, model, origin, ts AS "timestamp", {log('r.long_flux_pred')} AS log_pred, {log('a.long_flux')} AS log_actual
+FROM r FULL OUTER JOIN a USING (series_id, model, origin, ts)"""
+
+WRITE_FORECAST_SQL = f"""WITH {FORECASTS}, {_DISTINCT_RUNS}
+SELECT series_id, model, origin,
+       'forecast_' || model || '_' || strftime(min(ts), '%Y_%m_%d') || '-' || strftime(max(ts), '%Y_%m_%d') || '.csv' AS file_name,
+       count(*) AS n_rows, min(ts) AS first_time, max(ts) AS last_time
+FROM r GROUP BY series_id, model, origin"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fluxcast.functions import flare_class, linear_flux as linear_of
 from fluxcast.operators import scaling, series
 from fluxcast.operators.forecast import load_bundle, recursive_forecast as forecast_from, score_once
+from fluxcast.plans.sql_parts import UPLOADS, clean_files, cls, dec, logged
 from fluxcast.session import scratch_path
 from fluxcast.sources import tables
 
@@ -141,3 +142,97 @@ def recursive_forecast(spark: SparkSession, data_dir: str, model_id: str = "ridg
 def block_forecast(spark: SparkSession, data_dir: str, model_id: str = "block_w12_b3", horizon: int = HORIZON) -> DataFrame:
     """A day of minute forecasts from each seed file, ``B`` steps per call, short flux held."""
     return _forecast(spark, data_dir, model_id, "hold", horizon)
+
+
+SANITIZE_NUMERIC_SQL = f"""
+SELECT file_name, series_id, "timestamp", {dec('long_flux')} AS long_flux, {dec('short_flux')} AS short_flux FROM flux_uploads"""
+
+CLEAN_SERIES_SQL = f"""WITH {clean_files(None)}
+SELECT file_name, series_id, ts AS "timestamp", long_flux, short_flux FROM clean"""
+
+REQUIRE_HISTORY_SQL = f"""WITH {UPLOADS}
+SELECT file_name, series_id, CAST((epoch_us(max(ts)) - epoch_us(min(ts))) // 60000000 + 1 AS BIGINT) AS n_rows,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) // 60000000 + 1 >= 60 AS accepted
+FROM up WHERE ts IS NOT NULL AND starts_with(file_name, 'prediction_seed_') GROUP BY file_name, series_id"""
+
+SEED_BUFFER_SQL = f"""WITH {clean_files('prediction_seed')},{logged('clean', 'lg')}
+SELECT file_name, series_id, max(ts) AS last_time, list([ll, ls] ORDER BY ts) AS buffer
+FROM lg WHERE i >= n - 12 GROUP BY file_name, series_id"""
+
+_ONE_STEP = f"""{clean_files('training_data')},{logged('clean', 'lg')},
+one AS (
+  SELECT file_name, ts AS anchor, i, n,
+         flatten(list([ll, ls]) OVER (PARTITION BY file_name ORDER BY ts ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)) AS features,
+         lead(ll, 1) OVER (PARTITION BY file_name ORDER BY ts) AS label
+  FROM lg
+),
+one_step AS (SELECT file_name, anchor, features, label FROM one WHERE i >= 12 AND i <= n - 2)"""
+
+_MULTI_STEP = f"""
+multi AS (
+  SELECT file_name, ts AS anchor, i, n,
+         list([ll, ls]) OVER (PARTITION BY file_name ORDER BY ts ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS features,
+         list(ll) OVER (PARTITION BY file_name ORDER BY ts ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS labels
+  FROM lg
+),
+multi_step AS (SELECT file_name, anchor, features, labels FROM multi WHERE i >= 12 AND i <= n - 3 - 1)"""
+
+ONE_STEP_SAMPLES_SQL = f"""WITH {_ONE_STEP}
+SELECT file_name, anchor, features, label FROM one_step"""
+
+MULTI_STEP_SAMPLES_SQL = f"""WITH {_ONE_STEP},{_MULTI_STEP}
+SELECT file_name, anchor, features, labels FROM multi_step"""
+
+FIT_POSITION_SCALER_SQL = f"""WITH {_ONE_STEP},
+pos AS (SELECT unnest(generate_series(0, len(features) - 1)) AS position, unnest(features) AS x FROM one_step),
+st AS (SELECT position, avg(x) AS mean, stddev_pop(x) AS sd FROM pos GROUP BY position)
+SELECT CAST(position AS INTEGER) AS position, mean, CASE WHEN sd > 0 THEN sd ELSE 1.0 END AS scale FROM st"""
+
+FIT_CHANNEL_SCALER_SQL = f"""WITH {_ONE_STEP},{_MULTI_STEP},
+rws AS (SELECT unnest(features) AS r FROM multi_step),
+ch AS (SELECT 0 AS channel, r[1] AS x FROM rws UNION ALL SELECT 1, r[2] FROM rws),
+st AS (SELECT channel, avg(x) AS mean, stddev_pop(x) AS sd FROM ch GROUP BY channel)
+SELECT CAST(channel AS INTEGER) AS channel, mean, CASE WHEN sd > 0 THEN sd ELSE 1.0 END AS scale FROM st"""
+
+FIT_TARGET_SCALER_SQL = f"""WITH {_ONE_STEP},{_MULTI_STEP},
+ms AS (SELECT unnest(generate_series(0, len(labels) - 1)) AS step, unnest(labels) AS y FROM multi_step),
+st AS (
+  SELECT 'one_step' AS kind, 0 AS step, avg(label) AS mean, stddev_pop(label) AS sd FROM one_step
+  UNION ALL
+  SELECT 'multi_step', step, avg(y), stddev_pop(y) FROM ms GROUP BY step
+)
+SELECT kind, CAST(step AS INTEGER) AS step, mean, CASE WHEN sd > 0 THEN sd ELSE 1.0 END AS scale FROM st"""
+
+
+def _score_sql(model_id: str, per_channel: bool) -> str:
+    xpos = "x.p % 2" if per_channel else "x.p"
+    return f"""WITH {clean_files('prediction_seed')},{logged('clean', 'lg')},
+bundle AS (SELECT * FROM model_params WHERE model_id = '{model_id}'),
+w AS (SELECT any_value(window_rows) AS w FROM bundle),
+buf AS (SELECT lg.* FROM lg, w WHERE lg.n >= w.w AND lg.i >= lg.n - w.w),
+x AS (
+  SELECT b.file_name, b.series_id, 2 * (b.i - (b.n - w.w)) + c.c AS p, CASE WHEN c.c = 0 THEN b.ll ELSE b.ls END AS v
+  FROM buf b, w, (SELECT 0 AS c UNION ALL SELECT 1) c
+),
+z AS (
+  SELECT x.file_name, x.series_id, x.p, (x.v - m.value) / s.value AS z
+  FROM x JOIN bundle m ON m.role = 'x_mean' AND m.position = {xpos}
+         JOIN bundle s ON s.role = 'x_scale' AND s.position = {xpos}
+),
+lin AS (
+  SELECT z.file_name, z.series_id, wt.step, sum(wt.value * z.z) AS s
+  FROM z JOIN bundle wt ON wt.role = 'weight' AND wt.position = z.p GROUP BY ALL
+),
+y AS (
+  SELECT lin.file_name, lin.series_id, lin.step, ym.value + ys.value * (bi.value + lin.s) AS y
+  FROM lin JOIN bundle ym ON ym.role = 'y_mean' AND ym.step = lin.step
+           JOIN bundle ys ON ys.role = 'y_scale' AND ys.step = lin.step
+           JOIN bundle bi ON bi.role = 'bias' AND bi.step = lin.step
+)"""
+
+
+SCORE_ONE_STEP_SQL = f"""{_score_sql('ridge_w12', False)}
+SELECT file_name, series_id, y AS log_pred, pow(10, y) AS long_flux_pred, {cls('pow(10, y)')} AS goes_class_pred FROM y"""
+
+SCORE_BLOCK_SQL = f"""{_score_sql('block_w12_b3', True)}
+SELECT file_name, step, pow(10, y) AS long_flux_pred FROM y"""
