@@ -1,0 +1,112 @@
+"""A compact histogram gradient booster for fitting many small models in parallel.
+
+MLlib fits one distributed model at a time. When every stream needs its own
+model, Spark parallelizes across streams instead: ``applyInPandas`` hands each
+stream's samples (bounded by its training files) to one task, which fits
+squared-loss regression trees on quantile-binned features with NumPy.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def quantile_bins(x: np.ndarray, bins: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Bin codes per feature from at most ``bins`` quantile edges; NaN goes to the last bin."""
+    codes = np.empty(x.shape, dtype=np.int32)
+    edges = []
+    for j in range(x.shape[1]):
+        col = x[:, j]
+        finite = col[~np.isnan(col)]
+        e = np.unique(np.quantile(finite, np.linspace(0, 1, bins + 1)[1:-1])) if finite.size else np.array([])
+        edges.append(e)
+        c = np.searchsorted(e, col, side="left")
+        c[np.isnan(col)] = bins - 1
+        codes[:, j] = c
+    return codes, edges
+
+
+def grow_tree(codes: np.ndarray, residual: np.ndarray, depth: int, min_rows: int, bins: int):
+    """One regression tree grown level by level on binned features.
+
+    Returns node arrays (feature, bin threshold, left, right, value); a row
+    goes left when its code is at most the threshold.
+    """
+    n, f = codes.shape
+    feature, threshold, left, right, value = [-1], [0], [-1], [-1], [float(residual.mean())]
+    node_of = np.zeros(n, dtype=np.int64)
+    frontier = [0]
+    offsets = (np.arange(f) * bins)[None, :]
+    for _ in range(depth):
+        if not frontier:
+            break
+        local = {node: k for k, node in enumerate(frontier)}
+        slot = np.full(len(feature), -1, dtype=np.int64)
+        for node, k in local.items():
+            slot[node] = k
+        row_slot = slot[node_of]
+        active = row_slot >= 0
+        if not active.any():
+            break
+        idx = (row_slot[active, None] * f * bins + offsets + codes[active]).ravel()
+        size = len(frontier) * f * bins
+        r = np.repeat(residual[active], f)
+        sums = np.bincount(idx, weights=r, minlength=size).reshape(len(frontier), f, bins)
+        cnts = np.bincount(idx, minlength=size).reshape(len(frontier), f, bins)
+        sl, nl = np.cumsum(sums, axis=2), np.cumsum(cnts, axis=2)
+        st, nt = sl[:, :, -1:], nl[:, :, -1:]
+        sr, nr = st - sl, nt - nl
+        ok = (nl >= min_rows) & (nr >= min_rows)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.where(ok, sl * sl / nl + sr * sr / nr - st * st / nt, -np.inf)
+        next_frontier = []
+        for node, k in local.items():
+            flat = int(np.argmax(gain[k]))
+            j, b = divmod(flat, bins)
+            if not np.isfinite(gain[k, j, b]) or gain[k, j, b] <= 1e-12:
+                continue
+            lid, rid = len(feature), len(feature) + 1
+            feature[node], threshold[node], left[node], right[node] = j, b, lid, rid
+            for s, c in ((sl[k, j, b], nl[k, j, b]), (sr[k, j, b], nr[k, j, b])):
+                feature.append(-1)
+                threshold.append(0)
+                left.append(-1)
+                right.append(-1)
+                value.append(float(s / c))
+            rows = active.copy()
+            rows[active] = row_slot[active] == k
+            go_left = codes[rows, j] <= b
+            node_ids = np.where(go_left, lid, rid)
+            node_of[rows] = node_ids
+            next_frontier += [lid, rid]
+        frontier = next_frontier
+    return np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value)
+
+
+def tree_output(tree, codes: np.ndarray) -> np.ndarray:
+    feature, threshold, left, right, value = tree
+    node = np.zeros(codes.shape[0], dtype=np.int64)
+    rows = np.arange(codes.shape[0])
+    while True:
+        f = feature[node]
+        inner = f >= 0
+        if not inner.any():
+            return value[node]
+        c = codes[rows, np.where(inner, f, 0)]
+        nxt = np.where(c <= threshold[node], left[node], right[node])
+        node = np.where(inner, nxt, node)
+
+
+def fit_predict(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float, min_rows: int, bins: int = 255) -> np.ndarray:
+    """Fits ``trees`` boosted trees of ``y`` on ``x`` and returns the in-sample predictions."""
+    codes, _ = quantile_bins(x, bins)
+    pred = np.full(y.shape[0], float(y.mean()))
+    for _ in range(trees):
+        tree = grow_tree(codes, y - pred, depth, min_rows, bins)
+        pred = pred + rate * tree_output(tree, codes)
+    return pred
