@@ -121,6 +121,8 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(OBSERVATION_TEXT_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
         .csv(path)
     )
@@ -210,6 +212,3 @@ def read_run_csv(spark: SparkSession, path: str, name_col: str) -> DataFrame:
     df = spark.read.schema(schema).option("header", True).csv(path)
     return df.withColumn("timestamp", F.to_timestamp("timestamp", "yyyy-MM-dd HH:mm:ss"))
 
-
-def parse_feed_time(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("reading_time", parse_iso_utc("time_tag"))
