@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,3 +111,29 @@ def fit_predict(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: floa
         tree = grow_tree(codes, y - pred, depth, min_rows, bins)
         pred = pred + rate * tree_output(tree, codes)
     return pred
+
+
+def per_group_fit(trees: int, depth: int, rate: float, min_rows: int):
+    """The grouped function for ``applyInPandas``: standardize, fit and predict one group's samples.
+
+    Input columns: ``series_id, file_name, anchor, features, label``; output
+    adds ``prediction`` (unscaled) and drops ``features``.
+    """
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(pdf["features"].to_numpy()).astype(float)
+        y = pdf["label"].to_numpy(dtype=float)
+        xm, xs = np.nanmean(x, axis=0), np.nanstd(x, axis=0)
+        xs[~(xs > 0)] = 1.0
+        ym, ys = float(np.mean(y)), float(np.std(y))
+        ys = ys if ys > 0 else 1.0
+        u = fit_predict((x - xm) / xs, (y - ym) / ys, trees, depth, rate, min_rows)
+        return pd.DataFrame({
+            "series_id": pdf["series_id"].to_numpy(),
+            "file_name": pdf["file_name"].to_numpy(),
+            "anchor": pdf["anchor"].to_numpy(),
+            "label": y,
+            "prediction": ym + ys * u,
+        })
+
+    return fit

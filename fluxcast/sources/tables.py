@@ -17,6 +17,9 @@ MODEL_PARAMS = "model_params"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table. Times in the tables are UTC, so the session reads and truncates them in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
