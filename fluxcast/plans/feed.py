@@ -12,7 +12,7 @@ from fluxcast.operators import feed as feed_ops
 from fluxcast.operators.resample import archive_minute_means, archive_readings, minute_mean
 from fluxcast.plans.sql_parts import ARCHIVE_MINUTES, FEED_PAIRS, cls, is_nan, iso, log, nn, utc
 from fluxcast.session import scratch_path
-from fluxcast.sources import tables
+from fluxcast.sources import files, tables
 
 DAY = timedelta(days=1)
 
@@ -168,19 +168,22 @@ def ingest(spark: SparkSession, data_dir: str, start: str, end: str, now: str) -
 def write_observation_table(obs: DataFrame, path: str) -> bool:
     """Writes observations as Parquet partitioned by date, time-ordered per stream.
 
-    Range partitioning on (date, stream, time) keeps each file sorted and lets
-    a busy stream span several tasks. Nothing is written when there are no rows.
+    Hashing on (date, stream) and sorting within tasks keeps each file
+    time-ordered, bounds a task by one stream-day, and needs no sampling pass
+    over the input (as range partitioning would). The plan runs once; when it produced no
+    rows the folder just written is removed, so nothing is left behind.
     """
-    if obs.isEmpty():
-        return False
     out = obs.withColumn("date", F.to_date("timestamp"))
     (
-        out.repartitionByRange("date", "series_id", "timestamp")
+        out.repartition("date", "series_id")
         .sortWithinPartitions("date", "series_id", "timestamp")
         .write.mode("errorifexists")
         .partitionBy("date")
         .parquet(path)
     )
+    if obs.sparkSession.read.schema(out.schema).parquet(path).isEmpty():
+        files.remove_own_output(obs.sparkSession, path)
+        return False
     return True
 
 

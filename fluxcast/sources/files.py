@@ -136,15 +136,22 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this run has just written (used only on output the caller created)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write_observations(observations: DataFrame, path: str) -> bool:
     """Writes minute observations as CSV with a header, one folder per stream.
 
-    Rows are range-partitioned on (stream, time) and sorted within each
-    task, so every file is time-ordered and a busy stream spreads over
-    several tasks. Writes nothing and returns False when there are no rows.
+    Rows are hashed on (stream, day) and sorted within each task, so every
+    file is time-ordered, a busy stream spreads over one task per day, and no
+    sampling pass over the input is needed (as range partitioning would). The plan runs once; if it produced no rows, the folder
+    just written is removed again, so nothing is left, and False is returned.
     """
-    if observations.isEmpty():
-        return False
+    spark = observations.sparkSession
     out = observations.select(
         "series_id",
         format_time("timestamp").alias("timestamp"),
@@ -153,13 +160,16 @@ def write_observations(observations: DataFrame, path: str) -> bool:
         F.coalesce(F.col("goes_class"), flare_class("long_flux")).alias("goes_class"),
     )
     (
-        out.repartitionByRange("series_id", "timestamp")
+        out.repartition("series_id", F.substring("timestamp", 1, 10))
         .sortWithinPartitions("series_id", "timestamp")
         .write.mode("errorifexists")
         .partitionBy("series_id")
         .option("header", True)
         .csv(path)
     )
+    if read_observations(spark, path).isEmpty():
+        remove_own_output(spark, path)
+        return False
     return True
 
 
