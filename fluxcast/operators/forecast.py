@@ -110,9 +110,10 @@ def run_recursion(bundle: LinearBundle, windows: np.ndarray, horizon: int, feedb
     """Log forecasts ``(n, horizon)`` from ``(n, W, 2)`` windows.
 
     ``feedback`` decides the rows appended after each call:
-    ``floor`` appends ``(max(y, -12), -12)``, what the one-step reference path
-    feeds back (it floors and logs an already logged value, giving -12);
-    ``hold`` appends ``(y, last observed log short)`` and does not floor.
+    ``floor`` (the one-step default) appends ``(max(y, -12), -12)``: the
+    prediction at the log floor or above, and the log floor in place of the
+    short channel, which is what flooring and logging a value that is already
+    a log gives; ``hold`` appends ``(y, last observed log short)`` unfloored.
     ``ceil(horizon / B)`` calls are made and the output is trimmed.
     """
     n, w, _ = windows.shape

@@ -1,7 +1,7 @@
 """Jobs over uploaded observation files: cleaning, samples, scalers, seeds and forecasts.
 
 Window sizes default to the small bundles stored with the tables (``W`` 12,
-``B`` 3); the full reference sizes (``W`` 720 or 1440, ``B`` 60) are the same
+``B`` 3); the full production sizes (``W`` 720 or 1440, ``B`` 60) are the same
 jobs with other arguments.
 """
 

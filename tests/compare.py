@@ -77,7 +77,7 @@ def assert_same(spark_df, duck_rel, rtol: float = 1e-7, atol: float = 1e-12, sor
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     cols = list(left.columns)
     a, b = rows_of(left, cols), rows_of(right, cols)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     if Counter(_rounded(r) for r in a) == Counter(_rounded(r) for r in b):
         return
     if sort_cols:
@@ -88,7 +88,7 @@ def assert_same(spark_df, duck_rel, rtol: float = 1e-7, atol: float = 1e-12, sor
         a.sort(key=lambda r: tuple(_key(x) for x in r))
         b.sort(key=lambda r: tuple(_key(x) for x in r))
     for i, (x, y) in enumerate(zip(a, b)):
-        assert _close(x, y, rtol, atol), f"row {i} differs:\n spark     {x}\n reference {y}"
+        assert _close(x, y, rtol, atol), f"row {i} differs:\n spark {x}\n sql   {y}"
 
 
 def assert_same_frames(left_df, right_df, rtol: float = 1e-9, atol: float = 1e-15):
