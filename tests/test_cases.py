@@ -46,6 +46,7 @@ def test_log_flux_floors_and_keeps_missing(spark):
 
 
 def test_time_text_parsing(spark):
+    # Made-up time texts for the test, some with junk on purpose.
     texts = ["2024-06-20T00:02:00.240Z", "2024-06-20 00:02:00", "2024-06-20T00:02:59Z", "2024-06-20T00:02:00Z junk", "bad", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(floor_minute(parse_iso_utc("t"))).collect()]
@@ -54,6 +55,7 @@ def test_time_text_parsing(spark):
 
 
 def test_decimal_text(spark):
+    # Made-up flux texts for the test, corrupted on purpose.
     texts = ["1e-06", "2.5E-07", "0", "-3e-09", "bad", "n/a", "", None, "NaN", "inf", "-inf", "1d", "1e999"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_decimal("t")).collect()]
@@ -62,6 +64,7 @@ def test_decimal_text(spark):
 
 
 def test_request_dates(spark):
+    # Made-up request texts for the test, most of them malformed on purpose.
     texts = ["2025-03-01", "2024-6-5", "2025-02-30", "2023-02-29", " 2024-06-25", "2024-06-25\t", "25/06/2024", "", None, "2024-06-2555"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_request_date("t")).collect()]
@@ -135,7 +138,7 @@ def upload_rows(spark, values, name="prediction_seed_a_2024_06_01-2024_06_01.csv
 
 
 def test_clean_series_hand_case(spark):
-    # Minute 0 empty, 1 = 2, 2 absent, 3 = bad, 4 = 8, 5 = inf.
+    # Made-up upload for the test: minute 0 empty, 1 = 2, 2 absent, 3 = bad, 4 = 8, 5 = inf.
     up = upload_rows(spark, [(0, ""), (1, "2"), (3, "bad"), (4, "8"), (5, "inf")])
     got = [r.long_flux for r in series.clean_series(up).orderBy("timestamp").collect()]
     assert got == [2.0, 2.0, 4.0, 6.0, 8.0, 8.0]
