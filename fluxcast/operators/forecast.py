@@ -101,7 +101,8 @@ def _stack(buffers: pd.Series, window: int) -> np.ndarray:
     """Stacks buffers (arrays of [long, short]) into ``(n, W, 2)``; missing values become NaN."""
     out = np.full((len(buffers), window, 2), np.nan)
     for i, buf in enumerate(buffers):
-        arr = np.array([[np.nan if v is None else v for v in row] for row in buf], dtype=float)
+        rows = buf.tolist() if hasattr(buf, "tolist") else list(buf)
+        arr = np.array([np.asarray(r, dtype=float) for r in rows], dtype=float).reshape(-1, 2)
         out[i] = arr[-window:]
     return out
 
