@@ -286,3 +286,17 @@ WHERE k >= 1 AND (k - 1) * blk + j - 1 < 1440"""
 
 RECURSIVE_FORECAST_SQL = _recursive_sql("ridge_w12", "floor")
 BLOCK_FORECAST_SQL = _recursive_sql("block_w12_b3", "hold")
+
+
+SCALED_MULTI_STEP_SAMPLES_SQL = f"""WITH {_ONE_STEP},{_MULTI_STEP},
+rws AS (SELECT unnest(features) AS r FROM multi_step),
+chv AS (SELECT 0 AS channel, r[1] AS x FROM rws UNION ALL SELECT 1, r[2] FROM rws),
+chs AS (SELECT channel, avg(x) AS mean, stddev_pop(x) AS sd FROM chv GROUP BY channel),
+ch AS (SELECT list(mean ORDER BY channel) AS m, list(CASE WHEN sd > 0 THEN sd ELSE 1.0 END ORDER BY channel) AS s FROM chs),
+lab AS (SELECT unnest(generate_series(1, len(labels))) AS step, unnest(labels) AS y FROM multi_step),
+tgs AS (SELECT step, avg(y) AS mean, stddev_pop(y) AS sd FROM lab GROUP BY step),
+tg AS (SELECT list(mean ORDER BY step) AS m, list(CASE WHEN sd > 0 THEN sd ELSE 1.0 END ORDER BY step) AS s FROM tgs)
+SELECT file_name, anchor,
+       list_transform(features, lambda r: [(r[1] - ch.m[1]) / ch.s[1], (r[2] - ch.m[2]) / ch.s[2]]) AS features,
+       list_transform(labels, lambda y, i: (y - tg.m[i]) / tg.s[i]) AS labels
+FROM multi_step, ch, tg"""
