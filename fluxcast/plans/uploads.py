@@ -238,21 +238,24 @@ SCORE_BLOCK_SQL = f"""{_score_sql('block_w12_b3', True)}
 SELECT file_name, step, pow(10, y) AS long_flux_pred FROM y"""
 
 
-def _recursive_sql(model_id: str, feedback: str) -> str:
-    """Forecast recursion in SQL: each step scores the flattened buffer, then shifts it."""
+def recursion_ctes(model_id: str, feedback: str, seeds: str, ids: list[str], horizon: int = 1440) -> str:
+    """CTEs ``pw`` (the bundle as lists) and ``steps`` (one row per call) for seeds in CTE ``seeds``.
+
+    ``seeds`` holds the id columns, ``start`` (the time step 0 is measured
+    from), ``buf`` (the flattened buffer, oldest first) and ``hold`` (the
+    last log short value). Each recursion scores the buffer, then shifts it.
+    """
     per_channel = feedback == "hold"
     mean_at = "m[(p - 1) % 2 + 1]" if per_channel else "m[p]"
     scale_at = "sd[(p - 1) % 2 + 1]" if per_channel else "sd[p]"
     if feedback == "floor":
-        appended = "[greatest(y1, -12.0), -12.0]"
-        keep = "buf[3:]"
+        appended, keep = "[greatest(y1s[1], -12.0), -12.0]", "buf[3:]"
     else:
-        appended = "flatten(list_transform(y1s, lambda v: [v, hold]))"
-        keep = "buf[2 * blk + 1:]"
-    step_value = "y1" if feedback == "floor" else "y1s"
+        appended, keep = "flatten(list_transform(y1s, lambda v: [v, hold]))", "buf[2 * blk + 1:]"
     weights = "list_transform(range(1, blk + 1), lambda s: ws[(s - 1) * 2 * win + 1:s * 2 * win])"
     score = f"list_transform(range(1, blk + 1), lambda s: ym[s] + ysc[s] * (bi[s] + list_reduce(list_transform(range(1, 2 * win + 1), lambda p: wm[s][p] * (buf[p] - {mean_at}) / {scale_at}), lambda a, b: a + b)))"
-    return f"""WITH RECURSIVE {clean_files('prediction_seed')},{logged('clean', 'lg')},
+    cols = ", ".join(ids)
+    return f"""
 bundle AS (SELECT * FROM model_params WHERE model_id = '{model_id}'),
 par AS (
   SELECT any_value(window_rows) AS win, any_value(block_steps) AS blk,
@@ -265,23 +268,29 @@ par AS (
   FROM bundle
 ),
 pw AS (SELECT *, {weights} AS wm FROM par),
-seeds AS (
-  SELECT file_name, series_id, max(ts) AS last_time, flatten(list([ll, ls] ORDER BY ts)) AS buf, arg_max(ls, ts) AS hold
-  FROM lg, pw WHERE n >= win AND i >= n - win GROUP BY file_name, series_id
-),
-steps(file_name, series_id, last_time, hold, k, buf, y) AS (
-  SELECT file_name, series_id, last_time, hold, 0, buf, CAST(NULL AS DOUBLE[]) FROM seeds
+steps({cols}, start, hold, k, buf, y) AS (
+  SELECT {cols}, start, hold, 0, buf, CAST(NULL AS DOUBLE[]) FROM {seeds}
   UNION ALL
-  SELECT file_name, series_id, last_time, hold, k + 1, list_concat({keep}, {appended}), y1s
-  FROM (
-    SELECT st.*, pw.blk, {score} AS y1s FROM steps st, pw WHERE st.k * pw.blk < 1440
-  ) q, LATERAL (SELECT y1s[1] AS y1)
-)
-SELECT file_name, series_id, CAST((k - 1) * blk + j - 1 AS INTEGER) AS step,
-       last_time + ((k - 1) * blk + j) * INTERVAL 1 MINUTE AS "timestamp",
-       pow(10, y[j]) AS long_flux_pred, {cls('pow(10, y[j])')} AS goes_class_pred
-FROM steps, pw, LATERAL (SELECT unnest(range(1, blk + 1)) AS j)
-WHERE k >= 1 AND (k - 1) * blk + j - 1 < 1440"""
+  SELECT {cols}, start, hold, k + 1, list_concat({keep}, {appended}), y1s
+  FROM (SELECT st.*, pw.blk, {score} AS y1s FROM steps st, pw WHERE st.k * pw.blk < {horizon}) q
+),
+preds AS (
+  SELECT {cols}, start, CAST((k - 1) * blk + j - 1 AS INTEGER) AS step, y[j] AS y
+  FROM steps, pw, LATERAL (SELECT unnest(range(1, blk + 1)) AS j)
+  WHERE k >= 1 AND (k - 1) * blk + j - 1 < {horizon}
+)"""
+
+
+def _recursive_sql(model_id: str, feedback: str) -> str:
+    return f"""WITH RECURSIVE {clean_files('prediction_seed')},{logged('clean', 'lg')},
+wsize AS (SELECT any_value(window_rows) AS win FROM model_params WHERE model_id = '{model_id}'),
+seeds AS (
+  SELECT file_name, series_id, max(ts) + INTERVAL 1 MINUTE AS start, flatten(list([ll, ls] ORDER BY ts)) AS buf, arg_max(ls, ts) AS hold
+  FROM lg, wsize WHERE n >= win AND i >= n - win GROUP BY file_name, series_id
+),{recursion_ctes(model_id, feedback, 'seeds', ['file_name', 'series_id'])}
+SELECT file_name, series_id, step, start + step * INTERVAL 1 MINUTE AS "timestamp",
+       pow(10, y) AS long_flux_pred, {cls('pow(10, y)')} AS goes_class_pred
+FROM preds"""
 
 
 RECURSIVE_FORECAST_SQL = _recursive_sql("ridge_w12", "floor")
