@@ -249,11 +249,13 @@ def recursion_ctes(model_id: str, feedback: str, seeds: str, ids: list[str], hor
     mean_at = "m[(p - 1) % 2 + 1]" if per_channel else "m[p]"
     scale_at = "sd[(p - 1) % 2 + 1]" if per_channel else "sd[p]"
     if feedback == "floor":
-        appended, keep = "[greatest(y1s[1], -12.0), -12.0]", "buf[3:]"
+        appended, keep = "[CASE WHEN y1s[1] IS NULL THEN NULL ELSE greatest(y1s[1], -12.0) END, -12.0]", "buf[3:]"
     else:
         appended, keep = "flatten(list_transform(y1s, lambda v: [v, hold]))", "buf[2 * blk + 1:]"
     weights = "list_transform(range(1, blk + 1), lambda s: ws[(s - 1) * 2 * win + 1:s * 2 * win])"
-    score = f"list_transform(range(1, blk + 1), lambda s: ym[s] + ysc[s] * (bi[s] + list_reduce(list_transform(range(1, 2 * win + 1), lambda p: wm[s][p] * (buf[p] - {mean_at}) / {scale_at}), lambda a, b: a + b)))"
+    total = f"list_reduce(list_transform(range(1, 2 * win + 1), lambda p: wm[s][p] * (buf[p] - {mean_at}) / {scale_at}), lambda a, b: a + b)"
+    # A missing buffer value makes the prediction missing, and it stays missing as it feeds back.
+    score = f"list_transform(range(1, blk + 1), lambda s: CASE WHEN list_count(buf) < len(buf) THEN NULL ELSE ym[s] + ysc[s] * (bi[s] + {total}) END)"
     cols = ", ".join(ids)
     return f"""
 bundle AS (SELECT * FROM model_params WHERE model_id = '{model_id}'),
