@@ -126,9 +126,8 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", True)
         .csv(path)
     )
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
     return df.select(
-        name.alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         parse_iso_utc("timestamp").alias("timestamp"),
         "long_flux",
         "short_flux",
