@@ -9,12 +9,12 @@ from fluxcast.functions.flux import _col
 
 # ISO-8601 UTC reading time: date, 'T' or a space, time, optional fraction and
 # an optional trailing 'Z'. Anything else (trailing junk included) is rejected.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 # A requested day: four-digit year, then month and day of one or two digits.
-REQUEST_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+REQUEST_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 # A finite decimal number: optional sign, digits with optional fraction, optional
 # exponent. Words (bad, n/a, NaN, inf) and type suffixes (1d) do not match.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_iso_utc(c: Column | str) -> Column:

@@ -99,12 +99,8 @@ def load_bundle(params: DataFrame, model_id: str) -> LinearBundle:
 
 def _stack(buffers: pd.Series, window: int) -> np.ndarray:
     """Stacks buffers (arrays of [long, short]) into ``(n, W, 2)``; missing values become NaN."""
-    out = np.full((len(buffers), window, 2), np.nan)
-    for i, buf in enumerate(buffers):
-        rows = buf.tolist() if hasattr(buf, "tolist") else list(buf)
-        arr = np.array([np.asarray(r, dtype=float) for r in rows], dtype=float).reshape(-1, 2)
-        out[i] = arr[-window:]
-    return out
+    flat = np.concatenate([np.concatenate(list(b)[-window:]) for b in buffers]) if len(buffers) else np.zeros(0)
+    return flat.astype(float).reshape(len(buffers), window, 2)
 
 
 def run_recursion(bundle: LinearBundle, windows: np.ndarray, horizon: int, feedback: str) -> np.ndarray:
@@ -138,6 +134,15 @@ def run_recursion(bundle: LinearBundle, windows: np.ndarray, horizon: int, feedb
     return out[:, :horizon]
 
 
+def spread(seeds: DataFrame) -> DataFrame:
+    """Seeds dealt evenly over as many tasks as a shuffle has.
+
+    Seeds are small and their forecasts take long; adaptive execution leaves
+    an explicit number of partitions alone.
+    """
+    return seeds.repartition(int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def recursive_forecast(
     seeds: DataFrame,
     bundle: LinearBundle,
@@ -174,7 +179,7 @@ def recursive_forecast(
                 out["log_pred"] = preds.reshape(-1)
                 yield pd.DataFrame(out)
 
-    ready = seeds.where(F.size("buffer") == F.lit(window)).select(*ids, "buffer")
+    ready = spread(seeds.where(F.size("buffer") == F.lit(window)).select(*ids, "buffer"))
     steps = ready.mapInPandas(run_ids, schema)
     stamp = F.timestamp_micros(F.unix_micros(F.col(start_col)) + (F.col("step").cast("long") + start_offset_minutes) * F.lit(MINUTE_MICROS))
     log_pred = nan_to_null("log_pred")
@@ -207,5 +212,5 @@ def score_once(seeds: DataFrame, bundle: LinearBundle, id_cols: list[str]) -> Da
             out["log_pred"] = y.reshape(-1)
             yield pd.DataFrame(out)
 
-    ready = seeds.where(F.size("buffer") == F.lit(window)).select(*id_cols, "buffer")
+    ready = spread(seeds.where(F.size("buffer") == F.lit(window)).select(*id_cols, "buffer"))
     return ready.mapInPandas(run, schema).withColumn("log_pred", nan_to_null("log_pred"))

@@ -122,6 +122,16 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select("series_id", "day", F.hour("timestamp").alias("hour"), "long_flux", "class")
 
 
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stream's mean log flux by minute of day, every day with a reading weighing the same."""
+    minutes = archive_minute_means(tables.archive(spark, data_dir)).where(F.col("long_flux").isNotNull())
+    minute = (F.hour("timestamp") * 60 + F.minute("timestamp")).alias("minute_of_day")
+    profile = minutes.groupBy("series_id", minute).agg(F.count(F.lit(1)).alias("n_days"), F.avg(log_of("long_flux")).alias("mean_log"))
+    bounds = ((-4, "X"), (-5, "M"), (-6, "C"), (-7, "B"))
+    cls_of = F.coalesce(*(F.when(F.col("mean_log") >= low, F.lit(name)) for low, name in bounds), F.lit("A"))
+    return profile.withColumn("goes_class_pred", cls_of)
+
+
 def order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive readings numbered by time within each stream (ties by source file)."""
     a = tables.archive(spark, data_dir).select("series_id", "timestamp", "source_file", "xrsa", "xrsb")
@@ -231,3 +241,8 @@ WHERE date_trunc('minute', ts) BETWEEN TIMESTAMP '2024-06-10 00:00:00' AND TIMES
 
 OBSERVATIONS_SQL = f"""WITH {ARCHIVE_MINUTES}
 SELECT series_id, ts AS "timestamp", long_flux, short_flux, {cls('long_flux')} AS goes_class FROM archive_minutes"""
+
+SEASONAL_PROFILE_SQL = f"""WITH {ARCHIVE_MINUTES},
+p AS (SELECT series_id, CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS minute_of_day, count(*) AS n_days, avg({log('long_flux')}) AS mean_log
+      FROM archive_minutes WHERE long_flux IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN mean_log >= -4 THEN 'X' WHEN mean_log >= -5 THEN 'M' WHEN mean_log >= -6 THEN 'C' WHEN mean_log >= -7 THEN 'B' ELSE 'A' END AS goes_class_pred FROM p"""

@@ -49,13 +49,16 @@ def quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feed records that cannot become paired readings, with the first reason that applies.
 
-    The quarantined records are written to their own table, and the table is
-    what the job returns; ``quarantine_counts`` reports counts per reason.
+    Three tables are written under one folder: the quarantined records, which
+    the job returns, the records that pass, and the counts per reason.
     """
-    checked = feed_ops.validate_feed_records(tables.feed(spark, data_dir))
+    bad, good = quarantine(tables.feed(spark, data_dir))
     path = out_dir or scratch_path(spark, "quarantine")
-    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("series_id", "snapshot_at", "time_tag", "energy", "flux", "reason")
+    bad.write.mode("errorifexists").partitionBy("reason").parquet(f"{path}/quarantined")
+    good.write.mode("errorifexists").parquet(f"{path}/passed")
+    quarantined = spark.read.schema(bad.schema).parquet(f"{path}/quarantined")
+    quarantine_counts(quarantined).write.mode("errorifexists").parquet(f"{path}/counts")
+    return quarantined.select("series_id", "snapshot_at", "time_tag", "energy", "flux", "reason")
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
@@ -136,8 +139,8 @@ def routed_rows(spark: SparkSession, data_dir: str, start: str, end: str, now: s
         parts.append(archive_readings(a).withColumn("source", F.lit("archive")))
     if plan["feed"]:
         lo, hi = plan["feed"]
-        # A reading lands after it is taken, so the snapshot bound is safe and reaches the scan.
-        landed = tables.feed(spark, data_dir).where(F.col("snapshot_at") >= ts_lit(lo))
+        # Reading times are text that begins with the day, so this bound is exact and reaches the scan.
+        landed = tables.feed(spark, data_dir).where(F.col("time_tag") >= F.lit(f"{lo:%Y-%m-%d}"))
         rows = feed_readings(landed)
         rows = rows.where(F.col("timestamp").between(ts_lit(lo), ts_lit(hi)))
         parts.append(rows.withColumn("source", F.lit("feed")))

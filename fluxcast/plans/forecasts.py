@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluxcast.functions import (
@@ -130,14 +130,11 @@ def peak_weighted_mse(spark: SparkSession, data_dir: str, model_id: str = "ridge
     return scoring.peak_weighted_mse(aligned(spark, data_dir), float(bundle.y_mean[0]), float(bundle.y_scale[0]), ["model"])
 
 
-def persistence(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Accuracy of holding the last observed class for the day after each origin.
+def held_values(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The latest valid long mean before each forecast origin.
 
-    The held class comes from the latest minute before the origin with a
-    valid long mean: the latest such minute of earlier days (from a per-day
-    summary) or of the origin's own day before the origin. Actual minutes
-    are those of ``[origin, origin + 1 day)``, matched by day keys, so every
-    join is an equi-join.
+    It comes from the origin's own day, or else from the last earlier day
+    that has one: a running maximum over a summary of one row per day.
     """
     origins = forecast.select("series_id", "origin").distinct().withColumn("_oday", F.to_date("origin"))
     valid = minutes.where(F.col("long_flux").isNotNull()).select(
@@ -145,24 +142,32 @@ def persistence(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
     )
     point = F.struct(F.col("timestamp").alias("t"), F.col("long_flux").alias("v"))
     per_day = valid.groupBy("series_id", "_day").agg(F.max(point).alias("_last"))
-    earlier = (
-        origins.join(per_day, "series_id")
-        .where(F.col("_day") < F.col("_oday"))
-        .groupBy("series_id", "origin")
-        .agg(F.max("_last").alias("_held"))
+    marks = per_day.select("series_id", "_day", "_last", F.lit(None).cast("timestamp").alias("origin")).unionByName(
+        origins.select("series_id", F.col("_oday").alias("_day"), "origin"), allowMissingColumns=True
     )
+    before = Window.partitionBy("series_id").orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = marks.withColumn("_held", F.max("_last").over(before)).where(F.col("origin").isNotNull() & F.col("_held").isNotNull()).select("series_id", "origin", "_held")
     same_day = (
         origins.join(valid, (origins.series_id == valid.series_id) & (origins._oday == valid._day), "inner")
         .where(F.col("timestamp") < F.col("origin"))
         .groupBy(origins.series_id, "origin")
         .agg(F.max(point).alias("_held"))
     )
-    held = (
+    return (
         earlier.unionByName(same_day)
         .groupBy("series_id", "origin")
         .agg(F.max("_held").alias("_held"))
-        .select("series_id", "origin", flare_class(F.col("_held.v")).alias("held_class"))
+        .select("series_id", "origin", F.col("_held.v").alias("held_flux"))
     )
+
+
+def persistence(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Accuracy of holding the last observed class for the day after each origin.
+
+    Actual minutes are those of ``[origin, origin + 1 day)``, matched by day
+    keys, so every join is an equi-join.
+    """
+    held = held_values(forecast, minutes).select("series_id", "origin", flare_class("held_flux").alias("held_class"))
     days = held.select("series_id", "origin", "held_class", F.explode(F.array(F.to_date("origin"), F.date_add(F.to_date("origin"), 1))).alias("_day"))
     actual = minutes.select("series_id", "timestamp", flare_class("long_flux").alias("cls"), F.to_date("timestamp").alias("_day"))
     scored = days.join(actual, ["series_id", "_day"]).where(
@@ -178,6 +183,21 @@ def persistence_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence(_runs(spark, data_dir), _feed_minutes(spark, data_dir))
 
 
+def skill(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Squared log error of each run and of holding the last value, over the run's aligned minutes."""
+    runs = forecast.where(is_finite("long_flux_pred")).select(*RUN_KEYS, "timestamp", "long_flux_pred").distinct()
+    actual = minutes.where(F.col("long_flux").isNotNull()).select("series_id", "timestamp", "long_flux")
+    joined = runs.join(actual, ["series_id", "timestamp"]).join(held_values(forecast, minutes), ["series_id", "origin"])
+    error = lambda c: F.avg(F.pow(log_flux("long_flux") - log_flux(c), F.lit(2)))
+    scored = joined.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("n"), error("long_flux_pred").alias("mse_log"), error("held_flux").alias("held_mse_log"))
+    return scored.withColumn("skill", F.when(F.col("held_mse_log") != 0, 1 - F.col("mse_log") / F.col("held_mse_log")))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast run's skill against the persistence baseline; negative when persistence is better."""
+    return skill(_runs(spark, data_dir), _feed_minutes(spark, data_dir))
+
+
 def overlay(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
     """Forecast and observed flux of each run on one minute axis, in log10.
 
@@ -305,3 +325,12 @@ SELECT series_id, model, origin,
        'forecast_' || model || '_' || strftime(min(ts), '%Y_%m_%d') || '-' || strftime(max(ts), '%Y_%m_%d') || '.csv' AS file_name,
        count(*) AS n_rows, min(ts) AS first_time, max(ts) AS last_time
 FROM r GROUP BY series_id, model, origin"""
+
+FORECAST_SKILL_SQL = f"""WITH {FEED_PAIRS}, {FORECASTS},
+r AS (SELECT DISTINCT series_id, model, origin, ts, long_flux_pred AS p FROM fc WHERE {nn('long_flux_pred')} IS NOT NULL),
+m AS (SELECT series_id, ts, long_flux FROM feed_minutes WHERE long_flux IS NOT NULL),
+h AS (SELECT o.series_id, o.origin, max_by(m.long_flux, m.ts) AS held
+      FROM (SELECT DISTINCT series_id, origin FROM r) o JOIN m ON m.series_id = o.series_id AND m.ts < o.origin GROUP BY ALL),
+e AS (SELECT r.series_id, r.model, r.origin, count(*) AS n, avg(({log('m.long_flux')} - {log('p')}) ** 2) AS mse_log, avg(({log('m.long_flux')} - {log('held')}) ** 2) AS held_mse_log
+      FROM r JOIN m USING (series_id, ts) JOIN h ON h.series_id = r.series_id AND h.origin = r.origin GROUP BY ALL)
+SELECT *, CASE WHEN held_mse_log <> 0 THEN 1 - mse_log / held_mse_log END AS skill FROM e"""

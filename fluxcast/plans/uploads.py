@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxcast.functions import flare_class, linear_flux as linear_of
+from fluxcast.functions import flare_class, linear_flux as linear_of, parse_iso_utc
 from fluxcast.operators import scaling, series
 from fluxcast.operators.forecast import load_bundle, recursive_forecast as forecast_from, score_once
 from fluxcast.plans.sql_parts import UPLOADS, clean_files, cls, dec, logged
@@ -144,6 +144,21 @@ def block_forecast(spark: SparkSession, data_dir: str, model_id: str = "block_w1
     return _forecast(spark, data_dir, model_id, "hold", horizon)
 
 
+def score_uploaded_actuals(spark: SparkSession, data_dir: str, model_id: str = "block_w60_b60") -> DataFrame:
+    """Accuracy of each seed file's forecast against the classes that uploaded files of actual values state.
+
+    Classes count as written, in case and blanks; a missing one is a miss.
+    """
+    actual = series.files_of_role(tables.uploads(spark, data_dir), series.ACTUAL).select(
+        F.col("file_name").alias("actual_file"), "series_id", parse_iso_utc("timestamp").alias("timestamp"), "goes_class"
+    )
+    forecast = block_forecast(spark, data_dir, model_id).withColumnRenamed("file_name", "seed_file")
+    hit = F.coalesce((F.col("goes_class") == F.col("goes_class_pred")).cast("double"), F.lit(0.0))
+    return forecast.join(actual, ["series_id", "timestamp"]).groupBy("seed_file", "actual_file", "series_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy")
+    )
+
+
 SANITIZE_NUMERIC_SQL = f"""
 SELECT file_name, series_id, "timestamp", {dec('long_flux')} AS long_flux, {dec('short_flux')} AS short_flux FROM flux_uploads"""
 

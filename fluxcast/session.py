@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fluxcast-"))
         root = context.getCheckpointDir()
+    if root.startswith("file:/") and not root.startswith("file://"):
+        root = f"file://{root.removeprefix('file:')}"
     return root.rstrip("/")
 
 

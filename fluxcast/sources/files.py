@@ -7,6 +7,11 @@ inference.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,7 +179,7 @@ def write_observations(observations: DataFrame, path: str) -> bool:
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """Reads observations written by ``write_observations`` back with typed columns."""
-    schema = OBSERVATION_SCHEMA.add(T.StructField("series_id", T.StringType()))
+    schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("series_id", T.StringType())])
     df = spark.read.schema(schema).option("header", True).csv(path)
     return df.select(
         "series_id",
@@ -186,38 +191,33 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_run_csv(runs: DataFrame, path: str, run_keys: list[str], name_col: str, columns: list[str]) -> None:
-    """Writes one CSV per run, in a folder per stream named by ``name_col``.
+    """Writes one CSV file per run, under its stream's folder and the name in ``name_col``.
 
-    Each run (at most a day of minutes) is hashed to one task and sorted by
-    time, so its file holds its rows in order. Times are written as
-    ``YYYY-MM-DD HH:MM:SS``.
+    A run covers at most a day of minutes and is written by one task, in order
+    of time; a repeated task writes the same file again. Times are written as
+    ``YYYY-MM-DD HH:MM:SS``. Two runs with one file name are an error.
+    ``path`` must be a folder that all executors share.
     """
-    out = runs.select(
-        "series_id", name_col, *run_keys,
-        *[format_time(c).alias(c) if c == "timestamp" else F.col(c) for c in columns],
-    )
-    (
-        out.repartition("series_id", name_col)
-        .sortWithinPartitions("series_id", name_col, "timestamp")
-        .select("series_id", name_col, *columns)
-        .write.mode("errorifexists")
-        .partitionBy("series_id", name_col)
-        .option("header", True)
-        .csv(path)
-    )
+
+    def write(run: pd.DataFrame) -> pd.DataFrame:
+        name = run[name_col].iloc[0]
+        if len(run[run_keys].drop_duplicates()) > 1:
+            raise ValueError(f"several runs would be written to {name}")
+        store, folder = fs.FileSystem.from_uri(f"{path}/series_id={quote(str(run['series_id'].iloc[0]), safe='-_. ')}")
+        store.create_dir(folder, recursive=True)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        with store.open_output_stream(unfinished) as out:
+            out.write(run.sort_values("timestamp")[columns].to_csv(index=False).encode())
+        store.move(unfinished, f"{folder}/{name}")
+        return pd.DataFrame({"file": [name]})
+
+    other = [k for k in run_keys if k != "series_id"]
+    out = runs.select("series_id", name_col, *other, *[format_time(c).alias(c) if c == "timestamp" else F.col(c) for c in columns])
+    out.groupBy("series_id", name_col).applyInPandas(write, "file string").write.format("noop").mode("overwrite").save()
 
 
 def read_run_csv(spark: SparkSession, path: str, name_col: str) -> DataFrame:
     """Reads run CSV files back: the stream, the file name and the timestamps written."""
-    schema = T.StructType(
-        [
-            T.StructField("timestamp", T.StringType()),
-            T.StructField("long_flux_pred", T.DoubleType()),
-            T.StructField("goes_class_pred", T.StringType()),
-            T.StructField("series_id", T.StringType()),
-            T.StructField(name_col, T.StringType()),
-        ]
-    )
+    schema = "timestamp string, long_flux_pred double, goes_class_pred string, series_id string"
     df = spark.read.schema(schema).option("header", True).csv(path)
-    return df.withColumn("timestamp", F.to_timestamp("timestamp", "yyyy-MM-dd HH:mm:ss"))
-
+    return df.select("*", F.col("_metadata.file_name").alias(name_col)).withColumn("timestamp", F.to_timestamp("timestamp", "yyyy-MM-dd HH:mm:ss"))

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 import time
 from pathlib import Path
 
-import duckdb
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -18,9 +16,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [str(ROOT), os.environ.get("PYTHONPATH", "")] if p)
 
-TABLES = ["flux_feed", "flux_archive", "flux_uploads", "forecast_minutes", "forecast_requests", "model_params"]
-
-
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
@@ -31,10 +26,6 @@ def spark():
 
     session = build_session("local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fluxcast-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
@@ -47,13 +38,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = Path(data_dir) / f"{t}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -9,7 +9,7 @@ from fluxcast.session import scratch_path
 
 
 def csv_files(root: str) -> list[Path]:
-    return sorted(p for p in Path(root).rglob("*.csv") if p.is_file())
+    return sorted(p for p in Path(root.removeprefix("file://")).rglob("*.csv") if p.is_file())
 
 
 def test_forecast_files_per_run(spark, sf01):
@@ -18,9 +18,8 @@ def test_forecast_files_per_run(spark, sf01):
     files = csv_files(out)
     assert len(files) == len(report) > 0
     for r in report:
-        folder = Path(out) / f"series_id={r.series_id}" / f"file_name={r.file_name}"
-        (part,) = list(folder.glob("*.csv"))
-        lines = part.read_text().splitlines()
+        (file,) = [f for f in files if f.parent.name == f"series_id={r.series_id}" and f.name == r.file_name]
+        lines = file.read_text().splitlines()
         assert lines[0] == "timestamp,long_flux_pred,goes_class_pred"
         times = [line.split(",")[0] for line in lines[1:]]
         assert times == sorted(times) and len(times) == r.n_rows
@@ -30,7 +29,7 @@ def test_forecast_files_per_run(spark, sf01):
 def test_hourly_files_are_prefixed(spark, sf01):
     out = scratch_path(spark, "test-hourly")
     hours = forecasts.hourly_rollup(spark, sf01, out_dir=out)
-    named = {(p.parent.parent.name, p.parent.name.split("=", 1)[1]) for p in csv_files(f"{out}/csv")}
+    named = {(p.parent.name, p.name) for p in csv_files(f"{out}/csv")}
     runs = hours.select("series_id", "model", "origin").distinct().count()
     assert len(named) == runs and all(n.startswith("processed_forecast_") for _, n in named)
 
