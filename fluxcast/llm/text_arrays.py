@@ -1,6 +1,6 @@
 """NumPy views of Arrow text columns: bytes, words and hashes without a Python loop per word.
 
-Tasks work on slices of a few megabytes of text, so memory stays level
+Tasks work on slices of a megabyte of text, so memory stays level
 whatever the batch size; one longer text makes a slice of its own.
 """
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Word breaks are the six ASCII white-space characters.
 SPACE = np.zeros(256, bool)

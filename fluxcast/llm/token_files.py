@@ -49,7 +49,7 @@ class WordCache:
     after the other. Texts with a special token in them are encoded whole.
     """
 
-    MOST = 1 << 21
+    MOST = 1 << 19
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
