@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fluxcast.session import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
-CELL_BITS = 45
+CELL_BITS = 50
 
 
 def cycled_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
