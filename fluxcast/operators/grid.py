@@ -41,7 +41,10 @@ def regular_grid(
 
     The grid is anchored at each key's first time. Values come from ``df``
     (one row per key and time, e.g. minute means); grid steps without a row,
-    or whose row holds NULL, are NULL. Rows of ``df`` off the grid are dropped.
+    or whose row holds NULL, are NULL. Rows of ``df`` off the grid are dropped,
+    and so are rows without a key, which belong to no series. Stating that
+    here gives every branch of a later join the same filter, so the branches
+    share one exchange instead of computing the grid again.
 
     The grid is built in two levels, day chunks and then steps, and merged
     with the data by a union and an aggregate on (key, chunk, time) after a
@@ -50,6 +53,8 @@ def regular_grid(
     Output columns: keys, ``time_col``, value columns and ``_chunk``.
     """
     t = F.col(time_col)
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
     bounds = df.groupBy(*keys).agg(F.unix_micros(F.min(t)).alias("_lo"), F.unix_micros(F.max(t)).alias("_hi"))
     days = bounds.select(
         *keys, "_lo", "_hi",

@@ -50,8 +50,11 @@ def clean_series(uploads: DataFrame, keys: list[str] | None = None) -> DataFrame
     stays NULL. Output: file keys, ``timestamp``, ``long_flux``, ``short_flux``
     and the ``_chunk`` day index used for partitioning.
     """
-    keys = keys or FILE_KEYS
-    rows = parsed_uploads(uploads)
+    return clean_readings(parsed_uploads(uploads), keys or FILE_KEYS)
+
+
+def clean_readings(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Numeric readings cleaned per series the way ``clean_series`` cleans a file."""
     means = rows.groupBy(*keys, "timestamp").agg(
         F.avg("long_flux").alias("long_flux"), F.avg("short_flux").alias("short_flux")
     )

@@ -134,7 +134,7 @@ def routed_rows(spark: SparkSession, data_dir: str, start: str, end: str, now: s
     parts = []
     if plan["archive"]:
         lo, hi = plan["archive"]
-        a = tables.archive(spark, data_dir)
+        a = tables.archive(spark, data_dir, skip_unreadable=True)
         a = a.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
         parts.append(archive_readings(a).withColumn("source", F.lit("archive")))
     if plan["feed"]:
@@ -197,6 +197,7 @@ def ingest_observations(
 ) -> DataFrame:
     """The minute observation table per stream from archive files and feed snapshots, routed at a cutoff.
 
+    Archive files that cannot be decoded add no rows; ``files.unreadable_files`` names them.
     The table is written partitioned by date and the written table is returned.
     """
     obs = ingest(spark, data_dir, start, end, now)

@@ -223,6 +223,13 @@ def overlay_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlay(_runs(spark, data_dir), _feed_minutes(spark, data_dir))
 
 
+def write_runs(runs: DataFrame, path: str) -> DataFrame:
+    """Writes each run's minutes and classes as one named CSV; returns the rows with their ``file_name``."""
+    named = _named(runs)
+    files.write_run_csv(named, path, RUN_KEYS, "file_name", ["timestamp", "long_flux_pred", "goes_class_pred"])
+    return named
+
+
 def write_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes each forecast run as one named CSV under its stream's folder and reports the files.
 
@@ -231,8 +238,7 @@ def write_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     root = out_dir or scratch_path(spark, "forecast")
     runs = _runs(spark, data_dir).dropDuplicates().withColumn("goes_class_pred", flare_class("long_flux_pred"))
-    named = _named(runs)
-    files.write_run_csv(named, root, RUN_KEYS, "file_name", ["timestamp", "long_flux_pred", "goes_class_pred"])
+    named = write_runs(runs, root)
     written = files.read_run_csv(spark, root, "file_name").groupBy("series_id", "file_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
     )

@@ -11,6 +11,8 @@ import uuid
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +81,17 @@ def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("flux", nan_to_null("flux"))
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, report_path: str | None = None) -> DataFrame:
     """Decoded archive files (Parquet, any folder depth), skipping unreadable files.
 
+    With ``report_path``, the skipped files are written there as a table.
+
     ``ignoreCorruptFiles`` makes a file that cannot be decoded add no rows
     instead of failing the job. Output: ``series_id``, minute-floored
     ``timestamp``, ``long_flux`` (xrsb) and ``short_flux`` (xrsa), NaN as NULL.
     """
+    if report_path:
+        unreadable_files(spark, path).write.mode("errorifexists").parquet(report_path)
     df = (
         spark.read.schema(ARCHIVE_SCHEMA)
         .option("ignoreCorruptFiles", True)
@@ -102,18 +108,31 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files under ``path`` that a Parquet reader cannot decode, as ``(path, reason)``.
+    """Archive files under ``path`` that cannot be decoded in full, as ``(path, reason)``.
 
-    The listing is distributed (``binaryFile`` source); each file's footer
-    magic bytes are checked on the executors, so no file content reaches the
-    driver.
+    Files are listed without their content and dealt over the executors,
+    which decode the archive columns one row group at a time, so damage inside
+    a file is found too.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path)
-    head = F.substring(F.col("content"), 1, 4)
-    tail = F.substring(F.col("content"), -4, 4)
-    magic = F.lit(bytearray(b"PAR1")).cast("binary")
-    ok = (F.col("length") >= 12) & (head == magic) & (tail == magic)
-    return files.where(~ok).select("path", F.lit("not a parquet file").alias("reason"))
+    columns = ARCHIVE_SCHEMA.fieldNames()
+
+    def decode(batches):
+        for batch in batches:
+            found = []
+            for name in batch["path"]:
+                store, file = fs.FileSystem.from_uri(name if "://" in name else name.replace("file:", "file://", 1))
+                try:
+                    with store.open_input_file(file) as source:
+                        content = pq.ParquetFile(source)
+                        for group in range(content.num_row_groups):
+                            content.read_row_group(group, columns=columns)
+                except (pa.ArrowException, OSError) as error:
+                    found.append((name, str(error)))
+            yield pd.DataFrame(found, columns=["path", "reason"])
+
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return listed.select("path").repartition(tasks).mapInPandas(decode, "path string, reason string")
 
 
 def read_series_csv(spark: SparkSession, path: str) -> DataFrame:

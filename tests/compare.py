@@ -6,34 +6,20 @@ import datetime as dt
 import math
 from collections import Counter
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 
 def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if isinstance(v, float | np.floating):
-        return None if math.isnan(v) else float(v)
-    if isinstance(v, np.integer | int) and not isinstance(v, bool):
-        return int(v)
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-        return v.to_pydatetime()
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.astimezone(dt.UTC).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if isinstance(v, np.ndarray | list | tuple):
+    if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v.asDict().values())
-    if v is pd.NaT:
-        return None
     return v
 
 
@@ -65,18 +51,18 @@ def _rounded(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns]
-    return [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+def rows_of(table: pa.Table) -> list[tuple]:
+    """Rows as tuples. Arrow keeps NULL apart from NaN, which pandas does not."""
+    return list(zip(*[[_norm(v) for v in column.to_pylist()] for column in table.columns]))
 
 
 def assert_same(spark_df, duck_rel, rtol: float = 1e-7, atol: float = 1e-12, sort_cols: list[str] | None = None):
     """Same columns, same number of rows, and the same rows up to float tolerance."""
-    left = spark_df.toPandas()
-    right = duck_rel.df()
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    cols = list(left.columns)
-    a, b = rows_of(left, cols), rows_of(right, cols)
+    left = spark_df.toArrow()
+    right = duck_rel.to_arrow_table()
+    assert left.column_names == right.column_names, (left.column_names, right.column_names)
+    cols = left.column_names
+    a, b = rows_of(left), rows_of(right)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     if Counter(_rounded(r) for r in a) == Counter(_rounded(r) for r in b):
         return
@@ -93,10 +79,9 @@ def assert_same(spark_df, duck_rel, rtol: float = 1e-7, atol: float = 1e-12, sor
 
 def assert_same_frames(left_df, right_df, rtol: float = 1e-9, atol: float = 1e-15):
     """Two Spark DataFrames hold the same rows (as multisets, floats within tolerance)."""
-    left, right = left_df.toPandas(), right_df.toPandas()
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    cols = list(left.columns)
-    a, b = rows_of(left, cols), rows_of(right, cols)
+    left, right = left_df.toArrow(), right_df.toArrow()
+    assert left.column_names == right.column_names, (left.column_names, right.column_names)
+    a, b = rows_of(left), rows_of(right)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     if Counter(_rounded(r) for r in a) == Counter(_rounded(r) for r in b):
         return

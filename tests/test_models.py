@@ -26,7 +26,9 @@ def learnable(spark, n=600, files=2):
 def test_exported_trees_score_like_mllib(spark):
     clean = series.clean_series(learnable(spark))
     path = scratch_path(spark, "test-trees")
-    scaled, model, bundle, _ = jobs.fit_one_step_trees(spark, clean, 6, path, trees=15)
+    scaled, model, _ = jobs.fit_one_step_trees(spark, clean, 6, path, trees=15)
+    bundle = models.load_tree_bundle(spark.newSession(), path)
+    assert bundle.window == 6
     pdf = model.transform(scaled).select("z", "u").toPandas()
     z = np.stack([v.toArray() for v in pdf["z"]])
     assert np.allclose(bundle.trees.predict(z), pdf["u"].to_numpy(), rtol=1e-12, atol=1e-12)

@@ -49,3 +49,11 @@ def test_feed_minute_means_shuffle_once(spark, sf01):
     feed_side = plan[plan.index("REPARTITION_BY_COL") - 200:]
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "ReadSchema: struct<series_id:string,snapshot_at:timestamp,time_tag:string,energy:string,flux:double>" in feed_side
+
+
+@pytest.mark.parametrize("job", [archive.interpolate_time, archive.forward_fill, archive.backward_fill, uploads.clean_series])
+def test_fills_compute_the_grid_once(spark, sf01, job):
+    filled = job(spark, sf01)
+    filled.collect()
+    final = plan_of(filled).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2 and "ReusedExchange" in final
