@@ -40,18 +40,27 @@ def pair_channels(feed: DataFrame) -> DataFrame:
 def paired_readings(feed: DataFrame) -> DataFrame:
     """Pairs whose time text parses, with ``timestamp`` (parsed) and NaN flux as NULL.
 
-    The time pattern is checked on both sides before the join, so records
-    that cannot pair never reach the shuffle.
+    The same pairs as ``pair_channels``, from one scan and one shuffle: each
+    reading's long and short records meet in one small group and every
+    combination is unfolded. Jobs that use the pairs twice share the shuffle.
     """
-    usable = feed.where(F.col("time_tag").rlike(ISO_UTC_PATTERN))
-    long = select_channel(usable, LONG_BAND, "long_flux")
-    short = select_channel(usable, SHORT_BAND, "short_flux")
-    pairs = long.join(short, PAIR_KEY, "inner")
+    usable = feed.where(F.col("energy").isin(LONG_BAND, SHORT_BAND) & F.col("time_tag").rlike(ISO_UTC_PATTERN))
+    for key in PAIR_KEY:
+        usable = usable.where(F.col(key).isNotNull())
+
+    def records(band: str) -> Column:
+        return F.collect_list(F.when(F.col("energy") == F.lit(band), F.struct(nan_to_null("flux").alias("flux"))))
+
+    readings = (
+        usable.select(*PAIR_KEY, "energy", "flux").repartition(*PAIR_KEY)
+        .groupBy(*PAIR_KEY).agg(records(LONG_BAND).alias("_long"), records(SHORT_BAND).alias("_short"))
+    )
+    pairs = readings.select(*PAIR_KEY, F.explode("_long").alias("_long"), "_short").select(*PAIR_KEY, "_long", F.explode("_short").alias("_short"))
     return pairs.select(
         *PAIR_KEY,
         parse_iso_utc("time_tag").alias("timestamp"),
-        nan_to_null("long_flux").alias("long_flux"),
-        nan_to_null("short_flux").alias("short_flux"),
+        F.col("_long.flux").alias("long_flux"),
+        F.col("_short.flux").alias("short_flux"),
     ).where(F.col("timestamp").isNotNull())
 
 
