@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fluxcast.llm.decontaminate import drop_leaks
 from fluxcast.llm.mixing import mixed_documents
@@ -15,8 +16,8 @@ from fluxcast.session import stored
 
 
 def rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or hold little but shared lines."""
-    return keep_good(docs)
+    """Drop documents that fail the quality rules or hold little but shared lines; remove such lines from the others."""
+    return keep_good(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

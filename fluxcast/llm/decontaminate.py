@@ -27,6 +27,9 @@ BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BLOCK = 6
 PASSAGE = 2 * BLOCK
 
+#: Cosines computed at a time, whatever the size of the benchmark.
+COSINES = 1 << 22
+
 
 def word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and each row's first word."""
@@ -192,7 +195,7 @@ def find_leaks(
             mine = _sums(np.where(term < size, square, 0), start, end)
             near = np.flatnonzero((mine > 1e-6) & (mine >= least_cosine**2 * _sums(square, start, end)))
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for part in np.array_split(near, len(near) // 4096 + 1):
+            for part in np.array_split(near, len(near) * len(wanted) // COSINES + 1):
                 vectors = np.zeros((len(part), space.shape[1]), np.float32)
                 for at in range(PASSAGE):
                     here = start[part] + at

@@ -12,7 +12,7 @@ import pytest
 
 from fluxcast.llm.license_scan import PHRASES, detect, scan, scan_text
 from fluxcast.llm.personal_data import KINDS, base_spans, find_personal_data, luhn
-from fluxcast.llm.quality_rules import judge, keep_good
+from fluxcast.llm.quality_rules import judge, keep_good, measure, without_lines
 from fluxcast.llm.text_arrays import utf8
 from fluxcast.llm.url_filter import GlobAutomaton, GlobRule, filter_urls
 
@@ -46,11 +46,26 @@ def test_shared_lines_deplete_documents(spark):
     own = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
     banner = " ".join(f"menu{j}" for j in range(40))
     rows = [(i, f"{own(i)}\n{banner}" if i % 2 else own(i), "a") for i in range(60)] + [(100 + i, f"{banner.upper()}\n {banner}  \nhi", "a") for i in range(5)] + [(200, banner, "b")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert {r["doc_id"] for r in keep_good(docs).collect()} == {*range(60), 200}
+    docs = spark.createDataFrame([(*r, True) for r in rows], "doc_id long, text string, source string, kept boolean")
+    good = keep_good(docs)
+    assert good.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in good.collect()} == {**{i: f"{own(i)}\n" if i % 2 else own(i) for i in range(60)}, 200: banner}
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_are_one_document(spark):
+    page = " ".join(f"w{j}" for j in range(40))
+    docs = spark.createDataFrame([(i % 90 or None, page, None) for i in range(100)], "doc_id long, text string, source string")
+    assert keep_good(docs).count() == 100
+
+
+def test_lines_are_cut_out_of_texts():
+    texts = pa.array(["é one\n\n Menu  HERE \nlast", "menu here", "", "menu here\nother", "a\nmenu here"])
+    key = next(measure([pa.RecordBatch.from_pydict({"text": ["menu here"]})], "text")).column("lines")[0].as_py()[0]["line"]
+    gone = pa.array([[key, 5], [key], [key], [], [key]], pa.list_(pa.int64()))
+    assert without_lines(texts, gone).to_pylist() == ["é one\n\nlast", "", "", "menu here\nother", "a\n"]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_certain_spans_equal_plain_patterns(seed):
     rng = random.Random(seed)
