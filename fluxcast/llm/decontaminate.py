@@ -154,6 +154,48 @@ def latent_space(texts: DataFrame, benchmark: Benchmark, weight: np.ndarray, ran
     return (left * (scale > 1e-9 * scale.max(initial=0))).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class Telling:
+    """Each item's rarer words, sorted by word: a text that holds `least_common` of the item must hold `least` of them close together."""
+
+    term: np.ndarray
+    item: np.ndarray
+    least: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def choose(cls, benchmark: Benchmark, held: np.ndarray, least_common: float) -> Telling:
+        """Leave out an item's most frequent words, up to half as many as a text must have in common with it."""
+        length = np.array([len(i) for i in benchmark.items])
+        common = np.maximum(np.ceil(least_common * length - 1e-9).astype(np.int64), 1)
+        terms = [benchmark.terms(i) for i in benchmark.items]
+        rare = [np.unique(t[np.argsort(held[t], kind="stable")][: len(t) - c // 2]) for t, c in zip(terms, common)]
+        term, item = np.concatenate(rare), np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+        order = np.argsort(term, kind="stable")
+        return cls(term[order], item[order], common - common // 2, length)
+
+    def near(self, term: np.ndarray, first: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The passages around which enough words of some item stand; no other passage can hold one."""
+        low, high = np.searchsorted(self.term, term), np.searchsorted(self.term, term, "right")
+        place = np.repeat(np.arange(len(term)), high - low)
+        item = self.item[np.arange(len(place)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)]
+        order = np.argsort(item, kind="stable")
+        place, item = place[order], item[order]
+        begin = np.arange(len(place))
+        until = begin + self.least[item] - 1
+        begin, until = begin[until < len(place)], until[until < len(place)]
+        row = np.searchsorted(first, place, "right")
+        reach = self.length[item]
+        close = (item[begin] == item[until]) & (row[begin] == row[until]) & (place[until] - place[begin] < 2 * reach[begin] + PASSAGE)
+        begin, until = begin[close], until[close]
+        marks = np.zeros(len(start) + 1, np.int64)
+        from_passage = np.searchsorted(end, place[until] - reach[begin], "right")
+        to_passage = np.maximum(np.searchsorted(start, place[begin] + reach[begin], "right"), from_passage)
+        np.add.at(marks, from_passage, 1)
+        np.add.at(marks, to_passage, -1)
+        return np.flatnonzero(np.cumsum(marks[:-1]) > 0)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
     answer_column: str | None = None, least_cosine: float = 0.6, least_common: float = 0.8, least_answer: float = 0.5, rank: int = 48, seed: int = 7,
@@ -161,9 +203,8 @@ def find_leaks(
     """(id, item, cosine, common) for every document and benchmark item that it holds.
 
     `common` is the share of the item's words, in order, in the document around
-    the passage. Words in over a twentieth of all documents have no weight, and
-    those unknown to the benchmark weigh as the rarest. Null texts hold
-    nothing; repeated rows are reported each; an empty benchmark finds nothing.
+    the passage. Words in over a twentieth of all documents have no weight. Null
+    texts hold nothing; repeated rows are reported each; an empty benchmark finds nothing.
     """
     fixed = Benchmark.read(benchmark, item_column, item_text, answer_column)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -173,7 +214,7 @@ def find_leaks(
     if not fixed.items:
         return docs.sparkSession.createDataFrame([], schema).withColumnsRenamed(names)
     total, held = document_counts(texts.select("text"), fixed)
-    size = len(fixed.vocabulary)
+    telling, size = Telling.choose(fixed, held, least_common), len(fixed.vocabulary)
     weight = np.append(np.where(20 * held > max(total, 20), 0, np.log((1 + total) / (1 + held))), np.log(1 + total)).astype(np.float32)
     space = np.vstack([latent_space(texts.select("text"), fixed, weight, min(rank, size), seed), np.zeros((1, min(rank, size)), np.float32)]) * weight[:, None]
 
@@ -191,9 +232,7 @@ def find_leaks(
             keys, first = word_keys(batch.column("text"))
             term = fixed.terms(keys)
             start, end = _passages(first)
-            square = weight[term].astype(np.float64) ** 2
-            mine = _sums(np.where(term < size, square, 0), start, end)
-            near = np.flatnonzero((mine > 1e-6) & (mine >= least_cosine**2 * _sums(square, start, end)))
+            near = telling.near(term, first, start, end)
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for part in np.array_split(near, len(near) * len(wanted) // COSINES + 1):
                 vectors = np.zeros((len(part), space.shape[1]), np.float32)

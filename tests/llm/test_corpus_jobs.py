@@ -146,6 +146,17 @@ def test_leaks_are_found_through_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_are_found_between_unknown_words(spark):
+    rng = random.Random(13)
+    usual = prose(rng, 300)
+    items = [rng.sample(usual, 40) for _ in range(10)]
+    rows = [(i, " ".join(rng.sample(usual, 12))) for i in range(1000)]
+    rows += [(1000 + i, " ".join(w if j % 2 else f"{w} new{i}x{j}" for j, w in enumerate(item))) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1000 + i, i) for i in range(10)]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(11)
     rows, good = [], {}
