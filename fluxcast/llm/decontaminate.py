@@ -30,6 +30,9 @@ PASSAGE = 2 * BLOCK
 #: Cosines computed at a time, whatever the size of the benchmark.
 COSINES = 1 << 22
 
+#: Least weight of a benchmark word, however many documents hold it: a passage that many share is a leak too.
+LEAST_WEIGHT = 1.0
+
 
 def word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and each row's first word."""
@@ -121,8 +124,7 @@ def latent_space(texts: DataFrame, benchmark: Benchmark, weight: np.ndarray, ran
     the sum gives the decomposition.
     """
     size = len(benchmark.vocabulary)
-    test = np.random.default_rng(seed).standard_normal((size + 1, rank)).astype(np.float32)
-    test[size] = 0
+    test = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((size, rank))
@@ -131,17 +133,18 @@ def latent_space(texts: DataFrame, benchmark: Benchmark, weight: np.ndarray, ran
             term = benchmark.terms(keys)
             start, end = _passages(first)
             norm = np.maximum(_sums(weight[term] ** 2, start, end), 1e-9)
-            place = np.flatnonzero((term < size) & (weight[term] > 0))
+            place = np.flatnonzero(term < size)
+            if not len(place):
+                continue
             mine = term[place]
-            low, high = np.searchsorted(place, start), np.searchsorted(place, end)
-            seen = (_sums(test[mine] * weight[mine, None], low, high) / norm[:, None]).astype(np.float32)
-            which = np.repeat(np.arange(len(low)), high - low)
-            inner = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(which))
-            order = np.argsort(mine[inner], kind="stable")
-            if len(order):
-                sorted_terms = mine[inner][order]
-                heads = np.flatnonzero(np.append(True, sorted_terms[1:] != sorted_terms[:-1]))
-                product[sorted_terms[heads]] += np.add.reduceat(seen[which[order]], heads, axis=0) * weight[sorted_terms[heads], None]
+            seen = (_sums(test[mine] * weight[mine, None], np.searchsorted(place, start), np.searchsorted(place, end)) / norm[:, None]).astype(np.float32)
+            order = np.argsort(mine, kind="stable")
+            last = np.searchsorted(start, place[order], "right") - 1  # a word lies in this passage, and mostly in the one before
+            both = seen + np.concatenate([np.zeros((1, rank), np.float32), seen[:-1]])
+            around = np.where(((last > 0) & (end[last - 1] > place[order]))[:, None], both[last], seen[last])
+            heads = np.flatnonzero(np.append(True, mine[order][1:] != mine[order][:-1]))
+            terms = mine[order][heads]
+            product[terms] += np.add.reduceat(around, heads, axis=0) * weight[terms, None]
         used = np.flatnonzero(product.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(product[used, i]) for i in range(rank))], ["term", *(f"d{i}" for i in range(rank))])
 
@@ -203,8 +206,9 @@ def find_leaks(
     """(id, item, cosine, common) for every document and benchmark item that it holds.
 
     `common` is the share of the item's words, in order, in the document around
-    the passage. Words in over a twentieth of all documents have no weight. Null
-    texts hold nothing; repeated rows are reported each; an empty benchmark finds nothing.
+    the passage. Frequent words weigh less, but none of the benchmark's weighs
+    nothing, so items that many documents share are found. Null texts hold
+    nothing; repeated rows are reported each; an empty benchmark finds nothing.
     """
     fixed = Benchmark.read(benchmark, item_column, item_text, answer_column)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -215,7 +219,7 @@ def find_leaks(
         return docs.sparkSession.createDataFrame([], schema).withColumnsRenamed(names)
     total, held = document_counts(texts.select("text"), fixed)
     telling, size = Telling.choose(fixed, held, least_common), len(fixed.vocabulary)
-    weight = np.append(np.where(20 * held > max(total, 20), 0, np.log((1 + total) / (1 + held))), np.log(1 + total)).astype(np.float32)
+    weight = np.append(np.maximum(np.log((1 + total) / (1 + held)), LEAST_WEIGHT), np.log(1 + total)).astype(np.float32)
     space = np.vstack([latent_space(texts.select("text"), fixed, weight, min(rank, size), seed), np.zeros((1, min(rank, size)), np.float32)]) * weight[:, None]
 
     queries, owner = [], []

@@ -146,6 +146,23 @@ def test_leaks_are_found_through_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 40])
+def test_leaks_that_many_documents_share_are_found(spark, size):
+    rng = random.Random(size)
+    items = [prose(rng, size) for _ in range(10)]
+    rows = []
+    for i in range(300):
+        words = prose(rng, 40) + rng.sample(sum(items, []), 20)
+        rng.shuffle(words)
+        if i % 3 == 0:
+            at = rng.randrange(60)
+            words[at:at] = items[0]
+        rows.append((i, " ".join(words)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 0) for i in range(0, 300, 3)]
+
+
 def test_leaks_are_found_between_unknown_words(spark):
     rng = random.Random(13)
     usual = prose(rng, 300)
