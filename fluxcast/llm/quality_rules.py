@@ -114,7 +114,7 @@ def measure(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
 
 def _judged(
     docs: DataFrame, id_column: str, text_column: str, host_column: str,
-    least_words: int = 20, repeat_percent: int = 30, line_docs: int = 10, line_share: float = 0.05, least_left: float = 0.2,
+    least_words: int = 20, repeat_percent: int = 30, line_docs: int = 10, least_left: float = 0.2,
 ) -> DataFrame:
     """Every row's id, host and text hash (`content`), with its counts, shared lines and verdict."""
     text = F.col(text_column)
@@ -123,11 +123,7 @@ def _judged(
     counted = plain.mapInArrow(lambda batches: measure(batches, "text"), f"id {kind}, host string, content bigint, {MEASURES}")
     measured = stored(counted.withColumn("row", F.monotonically_increasing_id()), "line-counts")
     lines = measured.select("row", "host", "content", F.explode("lines").alias("l")).select("row", "host", "content", "l.line", "l.n")
-    hosts = measured.groupBy("host").agg(F.countDistinct("content").alias("docs"))
-    shared = (
-        lines.groupBy("host", "line").agg(F.countDistinct("content").alias("held")).where(F.col("held") > line_docs)
-        .join(hosts, "host").where(F.col("held") > line_share * F.col("docs")).select("host", "line")
-    )
+    shared = lines.groupBy("host", "line").agg(F.countDistinct("content").alias("held")).where(F.col("held") > line_docs).select("host", "line")
     removed = lines.join(stored(shared, "shared-lines"), ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_shared_words"), F.collect_list("line").alias("shared_lines"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_shared_words")
@@ -142,9 +138,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     A text fails on its own with fewer than `least_words` words or more than
     `repeat_percent` percent of them in repeated eight-word windows. A line is
-    shared when more than `line_docs` different texts of a host, and more than
-    the share `line_share` of them, hold it; a document is depleted when less
-    than `least_left` of its words are on other lines.
+    shared when more than `line_docs` different texts of a host hold it, however
+    large the host; a document is depleted when less than `least_left` of its
+    words are on other lines.
 
     Null and empty texts have no words and fail. Documents without a host form
     one host. Rows with the same id are judged separately, each as a document.

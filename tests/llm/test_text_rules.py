@@ -53,6 +53,12 @@ def test_shared_lines_deplete_documents(spark):
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_lines_are_shared_on_large_hosts_too(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    docs = spark.createDataFrame([(i, f"{own(i)}\nsign in here" if i < 11 else f"{own(i)}\nread on" if i < 21 else own(i), "a") for i in range(400)], "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in judge(docs).where("n_shared_words > 0").collect()} == set(range(11))
+
+
 def test_copies_of_a_text_are_one_document(spark):
     page = " ".join(f"w{j}" for j in range(40))
     docs = spark.createDataFrame([(i % 90 or None, page, None) for i in range(100)], "doc_id long, text string, source string")
