@@ -25,22 +25,23 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Label, keyword and name of each family, as words; a version may follow the name.
+#: Label, keyword and name of each family, as words; a version may follow the name. The keyword stands in every form of the name.
 FAMILIES = (
-    ("agpl", "affero", r"(?:gnu )?affero general public license|agpl"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public license"), ("lgpl", "lgpl", r"lgpl"),
+    ("agpl", "affero", r"(?:gnu )?affero general public license"), ("agpl", "agpl", r"agpl"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
+    ("lgpl", "library general", r"(?:gnu )?library general public license"), ("lgpl", "lgpl", r"lgpl"),
     ("gpl", "general public", r"(?:gnu )?general public license"), ("gpl", "gpl", r"gpl|gplv[23]"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license"),
-    ("apache", "apache", r"apache(?: software)?(?: license)?"), ("mit", "mit", r"mit|expat"),
+    ("apache", "apache", r"apache(?: software)?(?: license)?"), ("mit", "mit", r"mit"), ("mit", "expat", r"expat"),
     ("bsd-3-clause", "bsd", r"(?:3 clause|new|modified|revised) bsd|bsd 3 clause"),
     ("bsd-2-clause", "bsd", r"(?:2 clause|simplified|freebsd) bsd|bsd 2 clause"),
     ("bsd", "bsd", r"bsd"), ("isc", "isc", r"isc"), ("mpl", "mozilla", r"mozilla public license"), ("mpl", "mpl", r"mpl"),
     ("epl", "eclipse", r"eclipse public license"), ("epl", "epl", r"epl"), ("cddl", "cddl", r"cddl"),
     ("cddl", "common development", r"common development and distribution license"), ("eupl", "european union", r"european union public licen[cs]e"),
-    ("artistic", "artistic", r"artistic license"), ("zlib", "zlib", r"zlib(?: libpng)?"), ("boost", "boost", r"boost software license|bsl"),
+    ("artistic", "artistic", r"artistic license"), ("zlib", "zlib", r"zlib(?: libpng)?"), ("boost", "boost", r"boost software license"), ("boost", "bsl", r"bsl"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"), ("wtfpl", "wtfpl", r"wtfpl"), ("psf", "python software", r"python software foundation license"),
-    ("ofl", "open font", r"(?:sil )?open font license"), ("odbl", "open database", r"open (?:data commons )?(?:open )?database license|odbl"),
-    ("cc0", "cc0", r"cc0"), ("cc0", "universal", r"creative commons (?:zero|cc0 1 0 universal)"),
+    ("ofl", "open font", r"(?:sil )?open font license"), ("odbl", "database license", r"open (?:data commons )?(?:open )?database license"), ("odbl", "odbl", r"odbl"),
+    ("cc0", "cc0", r"cc0"), ("cc0", "commons zero", r"creative commons zero"), ("cc0", "universal", r"creative commons cc0 1 0 universal"),
     *((f"cc-by{tail}", f"cc by{tail.replace('-', ' ')}", rf"cc by{tail.replace('-', ' ')}") for tail in ("-nc-sa", "-nc-nd", "-nc", "-nd", "-sa", "")),
     ("cc-by", "creative commons", r"creative commons attribution"),
     ("cc-by-sa", "share", r"creative commons attribution share ?alike"),

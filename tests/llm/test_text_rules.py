@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from fluxcast.llm.license_scan import PHRASES, detect, scan, scan_text
+from fluxcast.llm.license_scan import FAMILIES, PHRASES, detect, scan, scan_text
 from fluxcast.llm.personal_data import KINDS, base_spans, find_personal_data, luhn
 from fluxcast.llm.quality_rules import judge, keep_good, measure, without_lines
 from fluxcast.llm.text_arrays import utf8
@@ -123,6 +123,22 @@ def test_license_detections_do_not_nest():
     assert len(spans) == 150 and all(a[1] <= b[0] + 1 for a, b in zip(spans, spans[1:]))
 
 
+def forms(pattern: str) -> list[str]:
+    """All strings that a pattern of groups, options, choices and single-letter sets matches."""
+    if choice := re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\]|(.)\?", pattern):
+        group, maybe, letters, letter = choice.groups()
+        options = [*(group.split("|") if group is not None else letters or letter), *([""] if maybe or letter else [])]
+        return [f for o in options for f in forms(pattern[: choice.start()] + o + pattern[choice.end() :])]
+    return pattern.split("|")
+
+
+def test_every_form_of_a_license_name_is_found_alone():
+    missed = [(label, form) for label, _, name in FAMILIES for form in forms(name) if label not in scan_text(f"SPDX-License-Identifier: {form}")[5].split(",")]
+    assert missed == []
+    texts = {"SPDX-License-Identifier: AGPL-3.0-only": "agpl", "GNU Library General Public License": "lgpl", "under the Expat license": "mit", "SPDX-License-Identifier: ODbL-1.0": "odbl", "licensed under Creative Commons Zero": "cc0"}
+    assert {t: scan_text(t)[5] for t in texts} == texts
+
+
 def test_globs_equal_regular_expressions():
     rng = random.Random(4)
     globs = ["*.a/**", "**/b", "a*b", "**.aa**", "ab/*", "*", "**", "", *("".join(rng.choice(["a", "b", "/", ".", "*", "**"]) for _ in range(rng.randint(1, 30))) for _ in range(60))]
