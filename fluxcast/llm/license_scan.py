@@ -2,7 +2,8 @@
 
 Texts are reduced to their words. A family of licenses has a keyword; only
 where it occurs do the family's signatures run: an identifier line, a grant
-("licensed under ..."), a reference and the bare name. A detection that lies within one
+("licensed under ..."), a reference and the bare name. Sentences of license
+texts are signatures too, each with a keyword of its own. A detection that lies within one
 of higher priority, or of a longer one of the same, or around it, is dropped.
 """
 
@@ -62,6 +63,54 @@ SHAPES = (
 )
 VERSION = r"(?: (?:version |v)?[1-9](?: [0-9])?(?: or later| only)?)?"
 
+#: Label, keyword and pattern of sentences that mark the text of a license, which need not name it.
+TEXTS = (
+    ("mit", "hereby granted free of charge", r"permission is hereby granted free of charge"),
+    ("mit", "and associated documentation files", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "this permission notice shall be included", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("isc", "with or without fee is hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("hpnd", "without fee is hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose (?:and )?without fee is hereby granted"),
+    ("postgresql", "without a written agreement is hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("w3c", "without fee or royalty is hereby granted", r"permission to copy modify and distribute this work with or without modification for any purpose and without fee or royalty is hereby granted"),
+    ("bsd", "in source and binary forms", r"redistribution and use in source and binary forms"),
+    ("bsd", "redistributions of source code must retain", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "to endorse or promote products derived", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "all advertising materials mentioning", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("ncsa", "to deal with the software", r"to deal with the software without restriction"),
+    ("boost", "any person or organization obtaining", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("ofl", "a copy of the font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("ofl", "neither the font software", r"neither the font software nor any of its individual components in original or modified versions may be sold by itself"),
+    ("unicode", "the unicode data files", r"permission is hereby granted free of charge to any person obtaining a copy of the unicode data files"),
+    ("apache", "agreed to in writing software distributed", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache", "may not be called apache", r"products derived from this software may not be called apache"),
+    ("php", "may not be called php", r"products derived from this software may not be called php"),
+    ("openssl", "developed by the openssl project", r"this product includes software developed by the openssl project"),
+    ("gpl", "copies of the program s source code", r"you may (?:convey|copy and distribute) verbatim copies of the program s source code as you receive it"),
+    ("lgpl", "copies of the library s complete source code", r"you may copy and distribute verbatim copies of the library s complete source code as you receive it"),
+    ("agpl", "remotely through a computer network", r"your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    ("gfdl", "functional and useful document", r"to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("mpl", "to some or all of the covered", r"if it is impossible for you to comply with any of the terms of this license with respect to some or all of the covered (?:software|code)"),
+    ("epl", "the eclipse foundation is the initial", r"the eclipse foundation is the initial agreement steward"),
+    ("cpl", "ibm is the initial", r"ibm is the initial agreement steward"),
+    ("cddl", "is the initial license steward", r"sun microsystems inc is the initial license steward"),
+    ("artistic", "semblance of artistic control", r"the copyright holder maintains some semblance of artistic control"),
+    ("artistic", "given free software package", r"this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("artistic", "source form of the standard version", r"you may make and give away verbatim copies of the source form of the standard version of this package"),
+    ("zlib", "in no event will the authors be held", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "origin of this software must not be", r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions must be", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "free and unencumbered software", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "changing it is allowed as long as", r"changing it is allowed as long as the name is changed"),
+    ("psf", "psf hereby grants", r"psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("cc0", "laws of most jurisdictions", r"the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights"),
+    ("ms-pl", "governs use of the accompanying software", r"this license governs use of the accompanying software if you use the software you accept this license"),
+    ("json", "be used for good not evil", r"the software shall be used for good not evil"),
+    ("vim", "distributing unmodified copies of vim", r"there are no restrictions on distributing unmodified copies of vim"),
+    ("beerware", "you can buy me a beer", r"if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+)
+
 #: Statements that name no license.
 NOTICES = (
     ("public-domain", "public domain", 2, 0.7, r"(?:in|into|to) the public domain"),
@@ -81,9 +130,10 @@ class Signature:
 
 @cache
 def signatures() -> tuple[Signature, ...]:
-    """All rules: every family in every shape, and the notices."""
+    """All rules: every family in every shape, the sentences of license texts, and the notices."""
     made = ((label, word, p, c, shape.format(name=name, version=VERSION)) for label, word, name in FAMILIES for p, c, shape in SHAPES)
-    return tuple(Signature(label, word.encode(), p, c, re.compile(f"(?<![^ ])(?:{text})(?![^ ])".encode())) for label, word, p, c, text in (*made, *NOTICES))
+    told = ((label, word, 3, 0.9, text) for label, word, text in TEXTS)
+    return tuple(Signature(label, word.encode(), p, c, re.compile(f"(?<![^ ])(?:{text})(?![^ ])".encode())) for label, word, p, c, text in (*made, *told, *NOTICES))
 
 
 def detect(text: bytes) -> list[tuple[int, int, str, float]]:

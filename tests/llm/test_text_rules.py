@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from fluxcast.llm.license_scan import FAMILIES, PHRASES, detect, scan, scan_text
+from fluxcast.llm.license_scan import FAMILIES, PHRASES, TEXTS, detect, scan, scan_text
 from fluxcast.llm.personal_data import KINDS, base_spans, find_personal_data, luhn
 from fluxcast.llm.quality_rules import judge, keep_good, measure, without_lines
 from fluxcast.llm.text_arrays import utf8
@@ -139,6 +139,12 @@ def test_every_form_of_a_license_name_is_found_alone():
     assert {t: scan_text(t)[5] for t in texts} == texts
 
 
+def test_license_texts_are_known_without_their_names():
+    assert [(label, form) for label, _, text in TEXTS for form in forms(text) if scan_text(form)[5] != label] == []
+    assert scan_text("Permission is hereby granted, free of charge, to any person")[5] == "mit"
+    assert scan_text("Redistribution and use in source and binary forms, with or without\n * modification, are permitted")[5] == "bsd"
+
+
 def test_globs_equal_regular_expressions():
     rng = random.Random(4)
     globs = ["*.a/**", "**/b", "a*b", "**.aa**", "ab/*", "*", "**", "", *("".join(rng.choice(["a", "b", "/", ".", "*", "**"]) for _ in range(rng.randint(1, 30))) for _ in range(60))]
