@@ -30,6 +30,19 @@ def with_chunks(df: DataFrame, keys: list[str], time_col: str = "timestamp") ->
     return df.withColumn(CHUNK, day_chunk(time_col)).repartition(*keys, CHUNK)
 
 
+def with_borders(df: DataFrame, keys: list[str], before: int, after: int, time_col: str = "timestamp", step_micros: int = MINUTE_MICROS) -> DataFrame:
+    """Day chunks that also hold the ``before`` steps ahead of the day and the ``after`` steps behind it.
+
+    Border rows are copied into the neighbouring chunks, where ``_core`` is
+    false. A window of that reach then runs inside (keys, chunk), so a long
+    series spreads over as many tasks as it has days. Replaces ``_chunk``.
+    """
+    t = F.unix_micros(F.col(time_col))
+    first, last = F.floor((t - after * step_micros) / DAY_MICROS), F.floor((t + before * step_micros) / DAY_MICROS)
+    copies = df.drop(CHUNK).withColumn(CHUNK, F.explode(F.sequence(first, last))).repartition(*keys, CHUNK)
+    return copies.withColumn("_core", F.col(CHUNK) == day_chunk(time_col))
+
+
 def regular_grid(
     df: DataFrame,
     keys: list[str],

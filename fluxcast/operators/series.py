@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxcast.functions import log_flux, parse_decimal, parse_iso_utc
-from fluxcast.operators.grid import MINUTE_MICROS, fill_gaps, regular_grid
+from fluxcast.operators.grid import CHUNK, MINUTE_MICROS, fill_gaps, regular_grid, with_borders
 
 FILE_KEYS = ["file_name", "series_id"]
 CHANNELS = ["long_flux", "short_flux"]
@@ -67,6 +67,11 @@ def log_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumn("log_long", log_flux("long_flux")).withColumn("log_short", log_flux("short_flux"))
 
 
+def complete_series(clean: DataFrame) -> DataFrame:
+    """Leaves out series with a channel that has no valid value; cleaning fills all others throughout."""
+    return clean.where(F.col("long_flux").isNotNull() & F.col("short_flux").isNotNull())
+
+
 def one_step_samples(clean: DataFrame, window: int, lead: int = 2, keys: list[str] | None = None) -> DataFrame:
     """One-step samples of each file.
 
@@ -74,22 +79,20 @@ def one_step_samples(clean: DataFrame, window: int, lead: int = 2, keys: list[st
     ``i-W .. i-1``, oldest first, long then short (``2W`` values); the label
     is log long flux of row ``i + lead - 1``. The default ``lead=2`` places the
     label two rows after the last feature row; ``lead=1`` is the next row.
-    The window runs per file, a bounded unit, in one sort.
+    Windows run per file and day, each day with the rows around it that its
+    samples reach.
     """
     keys = keys or FILE_KEYS
-    w = Window.partitionBy(*keys).orderBy("timestamp")
-    rows = log_rows(clean)
+    w = Window.partitionBy(*keys, CHUNK).orderBy("timestamp")
+    past = F.collect_list(F.array("log_long", "log_short")).over(w.rowsBetween(-window, -1))
     return (
-        rows.select(
-            *keys,
-            F.col("timestamp").alias("anchor"),
-            (F.row_number().over(w) - 1).alias("_i"),
-            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
-            F.flatten(F.collect_list(F.array("log_long", "log_short")).over(w.rowsBetween(-window, -1))).alias("features"),
-            F.lead("log_long", lead - 1).over(w).alias("label"),
+        with_borders(log_rows(clean), keys, window, lead - 1)
+        .select(
+            *keys, "_core", F.col("timestamp").alias("anchor"), F.flatten(past).alias("features"),
+            F.lead(F.struct("log_long"), lead - 1).over(w).alias("_label"),
         )
-        .where((F.col("_i") >= window) & (F.col("_i") <= F.col("_n") - lead))
-        .drop("_i", "_n")
+        .where(F.col("_core") & (F.size("features") == 2 * window) & F.col("_label").isNotNull())
+        .select(*keys, "anchor", "features", F.col("_label.log_long").alias("label"))
     )
 
 
@@ -100,24 +103,43 @@ def multi_step_samples(
 
     For row ``i`` from ``W`` to ``n - B - 1`` (``n - B`` without
     ``drop_last``): features are ``W`` pairs [log long, log short] of rows
-    ``i-W .. i-1``; labels are log long flux of rows ``i .. i+B-1``.
+    ``i-W .. i-1``; labels are log long flux of rows ``i .. i+B-1``. Windows
+    run per file and day, as those of the one-step samples.
     """
     keys = keys or FILE_KEYS
-    w = Window.partitionBy(*keys).orderBy("timestamp")
-    last = F.col("_n") - block - (1 if drop_last else 0)
-    rows = log_rows(clean)
+    w = Window.partitionBy(*keys, CHUNK).orderBy("timestamp")
+    reach = block if drop_last else block - 1
     return (
-        rows.select(
-            *keys,
-            F.col("timestamp").alias("anchor"),
-            (F.row_number().over(w) - 1).alias("_i"),
-            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
+        with_borders(log_rows(clean), keys, window, reach)
+        .select(
+            *keys, "_core", F.col("timestamp").alias("anchor"),
             F.collect_list(F.array("log_long", "log_short")).over(w.rowsBetween(-window, -1)).alias("features"),
             F.flatten(F.collect_list(F.array("log_long")).over(w.rowsBetween(0, block - 1))).alias("labels"),
+            F.lead("timestamp", reach).over(w).alias("_last"),
         )
-        .where((F.col("_i") >= window) & (F.col("_i") <= last))
-        .drop("_i", "_n")
+        .where(F.col("_core") & (F.size("features") == window) & F.col("_last").isNotNull())
+        .select(*keys, "anchor", "features", "labels")
+    )
+
+
+def day_arrays(clean: DataFrame, before: int, after: int, keys: list[str] | None = None) -> DataFrame:
+    """One row per series and day: its log minutes and those around it as one array.
+
+    ``minutes`` alternates log long and log short flux, oldest first. It holds
+    ``before`` rows ahead of the day's own and ``after`` behind them, fewer
+    where the series ends; ``first`` is the place of the day's first row,
+    ``count`` their number and ``start`` its time. Windowed samples are slices
+    of it, so a job over them reads the series once, not once per lag.
+    """
+    keys = keys or FILE_KEYS
+    row = F.struct("timestamp", F.array("log_long", "log_short").alias("x"))
+    own = F.col("_core")
+    days = with_borders(log_rows(clean), keys, before, after).groupBy(*keys, CHUNK).agg(
+        F.min(F.when(own, F.col("timestamp"))).alias("start"), F.count(F.when(own, 1)).alias("count"),
+        F.array_sort(F.collect_list(row)).alias("_rows"),
     )
+    ahead = F.size(F.filter("_rows", lambda r: r["timestamp"] < F.col("start")))
+    return days.where("count > 0").select(*keys, "start", ahead.alias("first"), "count", F.flatten(F.transform("_rows", lambda r: r["x"])).alias("minutes"))
 
 
 def indexed_rows(clean: DataFrame, keys: list[str] | None = None) -> DataFrame:

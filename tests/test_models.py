@@ -34,19 +34,23 @@ def test_exported_trees_score_like_mllib(spark):
     assert np.allclose(bundle.trees.predict(z), pdf["u"].to_numpy(), rtol=1e-12, atol=1e-12)
 
 
-def test_block_model_beats_predicting_zero(spark):
+def test_block_model_solves_every_step(spark):
     clean = series.clean_series(learnable(spark))
-    samples = series.multi_step_samples(clean, 6, 3)
-    channel = scaling.fit_channel_scaler(clean, 6, 3)
-    target = scaling.fit_target_scaler(clean, 6, 3)
-    bundle = models.fit_block_model(samples, channel, target, 6, 3)
-    pdf = samples.toPandas()
-    x = np.stack([np.concatenate(f) for f in pdf["features"]])
-    y = np.stack(pdf["labels"].to_numpy())
-    t = (y - bundle.y_mean) / bundle.y_scale
-    u = (bundle.predict(x) - bundle.y_mean) / bundle.y_scale
+    days = series.day_arrays(clean, 6, 3)
+    bundle = models.fit_block_model(days, scaling.fit_channel_scaler(clean, 6, 3), scaling.fit_target_scaler(clean, 6, 3), 6, 3)
+    pdf = series.multi_step_samples(clean, 6, 3).toPandas()
+    z = (np.stack([np.concatenate(f) for f in pdf["features"]]) - bundle.x_mean) / bundle.x_scale
+    t = (np.stack(pdf["labels"].to_numpy()) - bundle.y_mean) / bundle.y_scale
     for s in range(3):
-        assert np.mean(np.exp(t[:, s]) * (u[:, s] - t[:, s]) ** 2) < np.mean(np.exp(t[:, s]) * t[:, s] ** 2)
+        root = np.exp(t[:, s] / 2)
+        best = np.linalg.lstsq(root[:, None] * np.column_stack([np.ones(len(z)), z]), root * t[:, s], rcond=None)[1]
+        loss = np.sum(np.exp(t[:, s]) * (bundle.bias[s] + z @ bundle.weight[s] - t[:, s]) ** 2)
+        assert loss < 1e-3 * np.sum(np.exp(t[:, s]) * t[:, s] ** 2) and loss <= (best.sum() if len(best) else 0) + 1e-4 * len(z)
+    found = models.block_predictions(days, bundle, ["file_name"]).toPandas().sort_values(["file_name", "anchor", "step"])
+    order = pdf.sort_values(["file_name", "anchor"])
+    assert found["label"].tolist() == np.concatenate(order["labels"].to_list()).tolist()
+    x = np.stack([np.concatenate(f) for f in order["features"]])
+    assert np.allclose(found["prediction"].to_numpy().reshape(-1, 3), bundle.predict(x), atol=1e-9)
 
 
 def test_bundle_round_trip_is_bit_identical(spark, sf01):

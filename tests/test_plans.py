@@ -51,6 +51,14 @@ def test_feed_minute_means_shuffle_once(spark, sf01):
     assert "ReadSchema: struct<series_id:string,snapshot_at:timestamp,time_tag:string,energy:string,flux:double>" in feed_side
 
 
+@pytest.mark.parametrize("job", [uploads.one_step_samples, uploads.multi_step_samples, uploads.scaled_multi_step_samples])
+def test_sample_windows_run_by_day(spark, sf01, job):
+    plan = plan_of(job(spark, sf01))
+    windows = re.findall(r"Window \[.*\], \[([^]]*)\], \[([^]]*)\]", plan)
+    assert windows or job is uploads.scaled_multi_step_samples
+    assert all("_chunk" in keys or order.startswith("_chunk") for keys, order in windows), "only the table of one row per day may meet whole"
+
+
 @pytest.mark.parametrize("job", [archive.interpolate_time, archive.forward_fill, archive.backward_fill, uploads.clean_series])
 def test_fills_compute_the_grid_once(spark, sf01, job):
     filled = job(spark, sf01)
