@@ -178,7 +178,7 @@ class Telling:
         return cls(term[order], item[order], common - common // 2, length)
 
     def near(self, term: np.ndarray, first: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The passages around which enough words of some item stand; no other passage can hold one."""
+        """Pairs passage * items + item, ascending, where enough of the item's words stand around the passage; no other passage can hold it."""
         low, high = np.searchsorted(self.term, term), np.searchsorted(self.term, term, "right")
         place = np.repeat(np.arange(len(term)), high - low)
         item = self.item[np.arange(len(place)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)]
@@ -191,12 +191,12 @@ class Telling:
         reach = self.length[item]
         close = (item[begin] == item[until]) & (row[begin] == row[until]) & (place[until] - place[begin] < 2 * reach[begin] + PASSAGE)
         begin, until = begin[close], until[close]
-        marks = np.zeros(len(start) + 1, np.int64)
         from_passage = np.searchsorted(end, place[until] - reach[begin], "right")
         to_passage = np.maximum(np.searchsorted(start, place[begin] + reach[begin], "right"), from_passage)
-        np.add.at(marks, from_passage, 1)
-        np.add.at(marks, to_passage, -1)
-        return np.flatnonzero(np.cumsum(marks[:-1]) > 0)
+        spans = np.unique(np.stack([item[begin], from_passage, to_passage]), axis=1)
+        count = spans[2] - spans[1]
+        passage = np.arange(count.sum()) + np.repeat(spans[1] - np.cumsum(count) + count, count)
+        return np.unique(passage * len(self.length) + np.repeat(spans[0], count))
 
 
 def find_leaks(
@@ -236,7 +236,8 @@ def find_leaks(
             keys, first = word_keys(batch.column("text"))
             term = fixed.terms(keys)
             start, end = _passages(first)
-            near = telling.near(term, first, start, end)
+            likely = telling.near(term, first, start, end)
+            near = np.unique(likely // len(fixed.items))
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for part in np.array_split(near, len(near) * len(wanted) // COSINES + 1):
                 vectors = np.zeros((len(part), space.shape[1]), np.float32)
@@ -245,6 +246,9 @@ def find_leaks(
                     vectors += np.where((here < end[part])[:, None], space[term[np.minimum(here, len(term) - 1)]], 0)
                 cosine = vectors @ wanted.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)[:, None]
                 at, query = np.nonzero(cosine >= least_cosine)
+                pair = part[at] * len(fixed.items) + owner[query]
+                there = likely[np.minimum(np.searchsorted(likely, pair), len(likely) - 1)] == pair
+                at, query = at[there], query[there]
                 rising = np.argsort(cosine[at, query], kind="stable")
                 at, query = at[rising], query[rising]
                 pairs = {(int(part[a]), int(owner[q])): float(cosine[a, q]) for a, q in zip(at, query)}

@@ -197,3 +197,34 @@ def test_sparse_sites_shrink_toward_the_corpus(spark):
     found = {r["doc_id"]: r for r in score_quality(docs, labels).collect()}
     assert found[0]["site_quality"] < 0.2 and found[200]["site_quality"] > 0.8
     assert 2 * found[400]["text_quality"] < found[400]["site_quality"] < 0.5
+
+
+def test_leaks_equal_a_search_over_all_passages_and_items(spark):
+    rng = random.Random(21)
+    word = lambda: f"w{min(int(rng.expovariate(0.02)), 400)}"
+    items = [[word() for _ in range(rng.randint(8, 40))] for _ in range(25)]
+    texts = []
+    for _ in range(150):
+        text = [word() for _ in range(rng.randint(0, 120))]
+        for item in rng.sample(items, rng.choice([0, 1, 2])):
+            at = rng.randint(0, len(text))
+            text[at:at] = [word() if rng.random() < rng.choice([0, 0.1, 0.3]) else w for w in item]
+        texts.append(text)
+
+    def common(a: list[str], b: list[str]) -> int:
+        row = [0] * (len(b) + 1)
+        for x in a:
+            last = 0
+            for i, y in enumerate(b, 1):
+                last, row[i] = row[i], max(row[i], row[i - 1], last + (x == y))
+        return row[-1]
+
+    def holds(text: list[str], item: list[str]) -> bool:
+        arounds = {(max(0, s - len(item)), min(s + 12, len(text)) + len(item)) for s in range(0, max(len(text) - 6, 1), 6)} if len(set(text) & set(item)) >= 0.5 * len(set(item)) else []
+        return any(common(item, text[a:b]) >= 0.8 * len(item) for a, b in arounds)
+
+    want = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if holds(text, item)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(j, " ".join(t)) for j, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark, least_cosine=0.0).collect()}
+    assert len(want) > 50 and found == want
