@@ -201,7 +201,7 @@ class Telling:
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
-    answer_column: str | None = None, least_cosine: float = 0.6, least_common: float = 0.8, least_answer: float = 0.5, rank: int = 48, seed: int = 7,
+    answer_column: str | None = None, least_cosine: float = 0.4, least_common: float = 0.8, least_answer: float = 0.5, rank: int = 48, seed: int = 7,
 ) -> DataFrame:
     """(id, item, cosine, common) for every document and benchmark item that it holds.
 

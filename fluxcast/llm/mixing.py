@@ -102,15 +102,11 @@ def mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 42, **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
+    """The mix itself: every document as often as it is taken, with all its columns, whatever their names."""
     _, plan = plan_mix(docs, id_column=id_column, text_column=text_column, source_column=source_column, seed=seed, **options)
-    mine = plan.select(F.col("source").alias("mix_source"), F.col("whole").alias("mix_whole"), F.col("bound").alias("mix_bound"))
-    draw = F.shiftright(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 2)
-    times = F.col("mix_whole") + F.when(draw < F.col("mix_bound"), 1).otherwise(0)
-    return (
-        docs.join(mine, docs[source_column].eqNullSafe(mine["mix_source"])).withColumn("mix_times", times).where("mix_times > 0")
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_times")))).select(*(docs[c] for c in docs.columns))
-    )
+    row = F.struct(*docs.columns)
+    drawn = docs.select(row.alias("row"), F.col(source_column).alias("of"), F.shiftright(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 2).alias("draw"))
+    return drawn.join(plan, drawn["of"].eqNullSafe(plan["source"])).select("row", F.explode(F.array_repeat(F.lit(0), _repeats().cast("int")))).select("row.*")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,12 +172,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return marked.join(named, "mark").select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents that name their component, with all columns; rows with one id stay or go together."""
-    found = near_duplicates(docs, id_column, **options)
-    gone = found.where(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("gone_id")).distinct()
-    gone = stored(gone, "near-duplicates")
-    return docs.join(gone, docs[id_column].eqNullSafe(gone["gone_id"]), "left_anti")
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns: the one with the smallest id.
+
+    Of rows that share that id, the text with the smallest hash stays, and of
+    rows equal in both, one. Groups whose ids are all null keep a row as well.
+    """
+    name = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    found = near_duplicates(docs.select(name.alias("name"), text_column), "name", text_column, **options)
+    names = found.groupBy("name").agg(F.count("*").alias("rows"), F.min("component_id").alias("kept"))
+    judged = stored(names.where((F.col("name") != F.col("kept")) | (F.col("rows") > 1)), "near-duplicates")
+    rest = docs.join(judged, name.eqNullSafe(judged["name"]), "left_anti")
+    repeated = judged.where(F.col("name") == F.col("kept")).select("name")
+    if repeated.isEmpty():
+        return rest
+    rows = docs.select(name.alias("name"), F.struct(*docs.columns).alias("row")).join(repeated, "name", "left_semi")
+    return rest.unionByName(rows.groupBy("name").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,3 +228,21 @@ def test_leaks_equal_a_search_over_all_passages_and_items(spark):
     benchmark = spark.createDataFrame([(j, " ".join(t)) for j, t in enumerate(items)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark, least_cosine=0.0).collect()}
     assert len(want) > 50 and found == want
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(22)
+    copy, other, alone = (" ".join(prose(rng, 60)) for _ in range(3))
+    rows = [(1, copy, "a"), (1, copy, "a"), (1, copy, "b"), (None, copy, "c"), (None, other, "d"), (None, other, "d"), (2, alone, "e"), (1, alone + " x", "f"), (None, None, "g"), (3, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string").repartition(3)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, copy), (0, other), (1, alone + " x"), (3, "")])
+
+
+def test_mixing_keeps_clashing_columns(spark):
+    rng = random.Random(23)
+    rows = [(i, " ".join(prose(rng, 20)), f"s{i % 3}", i, i, i) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, draw long, whole long, bound long")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
