@@ -122,17 +122,19 @@ def multi_step_samples(
     )
 
 
-def day_arrays(clean: DataFrame, before: int, after: int, keys: list[str] | None = None) -> DataFrame:
+def day_arrays(
+    clean: DataFrame, before: int, after: int, keys: list[str] | None = None, columns: tuple[str, ...] = ("log_long", "log_short")
+) -> DataFrame:
     """One row per series and day: its log minutes and those around it as one array.
 
-    ``minutes`` alternates log long and log short flux, oldest first. It holds
+    ``minutes`` alternates the columns (log long and log short flux), oldest first. It holds
     ``before`` rows ahead of the day's own and ``after`` behind them, fewer
     where the series ends; ``first`` is the place of the day's first row,
     ``count`` their number and ``start`` its time. Windowed samples are slices
     of it, so a job over them reads the series once, not once per lag.
     """
     keys = keys or FILE_KEYS
-    row = F.struct("timestamp", F.array("log_long", "log_short").alias("x"))
+    row = F.struct("timestamp", F.array(*columns).alias("x"))
     own = F.col("_core")
     days = with_borders(log_rows(clean), keys, before, after).groupBy(*keys, CHUNK).agg(
         F.min(F.when(own, F.col("timestamp"))).alias("start"), F.count(F.when(own, 1)).alias("count"),
