@@ -16,6 +16,7 @@ from fluxcast.operators.events import flare_episodes, gap_runs
 from fluxcast.operators.forecast import LinearBundle, bundle_from_rows, run_recursion
 from fluxcast.operators.resample import hourly_rollup, minute_mean
 from fluxcast.operators.scoring import class_accuracy, peak_weighted_mse
+from fluxcast.plans.requests import day_pairs
 
 T0 = dt.datetime(2024, 6, 1)
 
@@ -292,3 +293,9 @@ def test_gaps_and_episodes_cross_midnight(spark):
         (minutes(day - 2), minutes(day), 3, "X"),
         (minutes(day + 2), minutes(day + 2), 1, "M"),
     ]
+
+
+def test_day_pairs_hold_the_last_second(spark):
+    rows = [("a", dt.datetime(2024, 6, 2), f"2024-06-01T23:59:59{part}Z", band, 1e-6) for part in ("", ".5") for band in ("0.1-0.8nm", "0.05-0.4nm")]
+    feed = spark.createDataFrame(rows, "series_id string, snapshot_at timestamp, time_tag string, energy string, flux double")
+    assert [str(r["day"]) for r in day_pairs(feed).collect()] == ["2024-06-01"] * 2
