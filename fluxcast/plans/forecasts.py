@@ -15,7 +15,7 @@ from fluxcast.functions import (
     linear_flux as linear_of,
     log_flux,
 )
-from fluxcast.operators import scoring
+from fluxcast.operators import ranges, scoring
 from fluxcast.operators.feed import feed_minute_means
 from fluxcast.operators.forecast import load_bundle
 from fluxcast.operators.scoring import RUN_KEYS
@@ -198,6 +198,19 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill(_runs(spark, data_dir), _feed_minutes(spark, data_dir))
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every forecast minute with a 90% flux range from the model's earlier errors at the same lead.
+
+    How often observed flux lay inside, per model and lead hour, is written under ``out_dir``.
+    """
+    path = out_dir or scratch_path(spark, "ranges")
+    minutes = _feed_minutes(spark, data_dir)
+    ranges.forecast_ranges(_runs(spark, data_dir), minutes).write.mode("errorifexists").parquet(f"{path}/ranges")
+    found = spark.read.parquet(f"{path}/ranges")
+    ranges.coverage(found, minutes).write.mode("errorifexists").parquet(f"{path}/coverage")
+    return found.drop("lead_hour")
+
+
 def overlay(forecast: DataFrame, minutes: DataFrame) -> DataFrame:
     """Forecast and observed flux of each run on one minute axis, in log10.
 
