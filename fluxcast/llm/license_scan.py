@@ -61,6 +61,15 @@ SHAPES = (
     (2, 0.8, r"(?:see|read|accept|subject to|copy of) (?:the )?(?:{name})(?: licen[cs]e)?{version}"),
     (1, 0.6, r"(?:{name}) licen[cs]e{version}|(?:{name})(?<=licen[cs]e){version}"),
 )
+#: Names that are also organisations, products or everyday words. By themselves they name a license only after "licensed under".
+ORDINARY = {"apache", "mit", "isc", "zlib", "boost", "postgresql", "openssl", "php", "ruby", "vim", "w3c", "x11"}
+ORDINARY_SHAPES = (
+    SHAPES[0],
+    (3, 0.95, r"licen[cs]ed (?:to you )?under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?{version}"),
+    (3, 0.95, r"(?:released|distributed|available|published|provided|covered) (?:to you )?(?:under|by) (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?(?<=licen[cs]e){version}"),
+    (2, 0.8, r"(?:see|read|accept|subject to|copy of) (?:the )?(?:{name})(?: licen[cs]e)?(?<=licen[cs]e){version}"),
+    SHAPES[3],
+)
 VERSION = r"(?: (?:version |v)?[1-9](?: [0-9])?(?: or later| only)?)?"
 
 #: Label, keyword and pattern of sentences that mark the text of a license, which need not name it.
@@ -131,7 +140,7 @@ class Signature:
 @cache
 def signatures() -> tuple[Signature, ...]:
     """All rules: every family in every shape, the sentences of license texts, and the notices."""
-    made = ((label, word, p, c, shape.format(name=name, version=VERSION)) for label, word, name in FAMILIES for p, c, shape in SHAPES)
+    made = ((label, word, p, c, shape.format(name=name, version=VERSION)) for label, word, name in FAMILIES for p, c, shape in (ORDINARY_SHAPES if label in ORDINARY else SHAPES))
     told = ((label, word, 3, 0.9, text) for label, word, text in TEXTS)
     return tuple(Signature(label, word.encode(), p, c, re.compile(f"(?<![^ ])(?:{text})(?![^ ])".encode())) for label, word, p, c, text in (*made, *told, *NOTICES))
 

@@ -139,6 +139,23 @@ def test_every_form_of_a_license_name_is_found_alone():
     assert {t: scan_text(t)[5] for t in texts} == texts
 
 
+def test_ordinary_uses_of_license_names_are_left_alone():
+    plain = [
+        "The study was published by MIT", "See PHP 8 or read Ruby 3", "Provided by Apache Tours", "Available under X11 on old machines", "Read Vim 9 tips",
+        "Distributed by Apache Trading Company", "Covered by ISC 2 training", "See the MIT campus", "Accept MIT 2024 offers", "a copy of Ruby 5 novels",
+        "Released by Boost Mobile", "Published by W3C 3 years ago", "Available under PostgreSQL 9", "Provided by OpenSSL 3", "See zlib 1 2 for speed",
+        "Licensed by MIT to a start-up", "Subject to Apache 2 helicopters arriving", "The Apache people", "read MIT news", "See Ruby run",
+        "Published by the Apache Museum", "Distributed under X11 forwarding", "available by PHP script", "copy of Vim", "covered by MIT researchers",
+        "See W3C 2 drafts", "read the PHP manual", "Provided by Ruby Tuesday", "released under ISC 1 command", "See the Apache 2 server page", "accept Boost 5 coupons",
+    ]
+    assert {t: scan_text(t)[5] for t in plain if scan_text(t)[5]} == {}
+    named = {
+        "Licensed under the MIT": "mit", "licensed under Apache 2.0": "apache", "Released under the Apache License, Version 2.0": "apache", "see the PHP License": "php",
+        "distributed under the terms of the Boost Software License": "boost", "Provided under the ISC license": "isc", "the Ruby license": "ruby",
+    }
+    assert {t: scan_text(t)[5] for t in named} == named
+
+
 def test_license_texts_are_known_without_their_names():
     assert [(label, form) for label, _, text in TEXTS for form in forms(text) if scan_text(form)[5] != label] == []
     assert scan_text("Permission is hereby granted, free of charge, to any person")[5] == "mit"
