@@ -91,8 +91,12 @@ def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0)])
-    return total[end] - total[start]
+    """Sum of the values from each start to its end."""
+    padded = np.concatenate([values, np.zeros((1, *values.shape[1:]), values.dtype)])
+    out = np.zeros((len(start), *values.shape[1:]), values.dtype)
+    for step in range(int((end - start).max(initial=0))):
+        out += padded[np.where(start + step < end, start + step, len(values))]
+    return out
 
 
 def document_counts(texts: DataFrame, benchmark: Benchmark) -> tuple[int, np.ndarray]:
