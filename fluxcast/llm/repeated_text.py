@@ -6,7 +6,9 @@ with the smallest hash, which equal windows share. A segment is a run of
 windows with one anchor; segments are dealt by it. Equal segments are settled
 by their digests. Where different segments share an anchor, at the edges of
 copied passages, a suffix array over the shard's segments finds the equal
-windows.
+windows. A passage that very many documents share gives one anchor as many
+segments: these are dealt over several shards, and the windows that each shard
+leaves meet once more by their digests.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluxcast.llm.suffix_array import SEPARATOR, common_prefixes, suffix_array
@@ -25,6 +27,7 @@ from fluxcast.session import stored
 
 ANCHOR = 32
 SHARD_BYTES = 1 << 19
+CROWD = 1024
 _PLACE = np.uint64((1 << 28) - 1)
 _WIDTH = 1 << 20
 
@@ -116,20 +119,42 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str, least: int) ->
         yield pa.Table.from_batches(rest)
 
 
-def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges to remove (anchor null), and the first copies of segments that must be compared."""
-    for table in whole_groups(batches, "anchor", 8 * SHARD_BYTES):
-        anchor, content, doc, place = (c.to_numpy() for c in table.columns)
-        order = np.lexsort((place, doc, content, anchor, place > 0))
-        anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
-        known = place < 0
-        again = known | _copies(doc, place, anchor, content, known)
-        heads = np.flatnonzero(~_later(anchor, known))
-        kinds = np.add.reduceat(~again, heads, dtype=np.int64)
-        contested = ~again & (np.repeat(kinds, np.diff(np.append(heads, len(anchor)))) > 1)
-        told = again | contested
-        start, size = np.divmod(np.abs(place[told]), _WIDTH)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[told]), pa.array(start), pa.array(start + size), pa.array(anchor[told], mask=again[told])], ["id", "start", "stop", "anchor"])
+def _settle(crowd: int):
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ranges to remove (shard null), and the first copies of segments that must be compared.
+
+        Rows come sorted by anchor and content, and a table may end within an
+        anchor. Such an anchor counts as crowded, as does one with more than
+        `crowd` different segments; every `crowd` of them make a shard.
+        """
+        last, before = None, 0
+        for table in whole_groups(batches, "content", 8 * SHARD_BYTES):
+            anchor, content, doc, place = (c.to_numpy() for c in table.columns)
+            order = np.lexsort((place, doc, content, anchor, place > 0))
+            anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
+            known = place < 0
+            again = known | _copies(doc, place, anchor, content, known)
+            heads = np.flatnonzero(~_later(anchor, known))
+            members = np.diff(np.append(heads, len(anchor)))
+            kinds = np.add.reduceat(~again, heads, dtype=np.int64)
+            rank = np.cumsum(~again) - 1 - np.repeat(np.cumsum(kinds) - kinds, members)
+            cut = np.zeros(len(heads), bool)
+            if not known[-1]:
+                first = np.searchsorted(heads, np.count_nonzero(known))
+                cut[-1] = True
+                if anchor[heads[first]] == last:
+                    cut[first] = True
+                    rank[heads[first] : heads[first] + members[first]] += before
+                last, before = anchor[-1], kinds[-1] + (before if first == len(heads) - 1 and anchor[-1] == last else 0)
+            crowded = np.repeat(cut | (kinds > crowd), members)
+            told = again | crowded | np.repeat(kinds > 1, members)
+            shard = np.where(crowded, anchor ^ mixed((rank // crowd + 1).astype(np.uint64)).view(np.int64), anchor)
+            start, size = np.divmod(np.abs(place[told]), _WIDTH)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[told]), pa.array(start), pa.array(start + size), pa.array(shard[told], mask=again[told]), pa.array(crowded[told])], ["id", "start", "stop", "shard", "crowded"]
+            )
+
+    return settle
 
 
 def _contested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +162,12 @@ def _contested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows = []
         for number, (doc, ranges) in enumerate(zip(batch.column("id").to_pylist(), batch.column("ranges").to_pylist())):
-            if ranges and any(r["anchor"] is not None for r in ranges):
+            if ranges and any(r["shard"] is not None for r in ranges):
                 text = (batch.column("text")[number].as_py() or "").encode()
-                rows += [(r["anchor"], doc, r["start"], text[r["start"] : r["stop"]]) for r in ranges if r["anchor"] is not None]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "id", "start", "bytes"])
+                rows += [(r["shard"], r["crowded"], doc, r["start"], text[r["start"] : r["stop"]]) for r in ranges if r["shard"] is not None]
+        columns = list(zip(*rows)) or [[]] * 5
+        kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "crowded", "id", "start", "bytes"])
 
 
 def repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,10 +197,20 @@ def repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, length: in
 
 def _compare(length: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", SHARD_BYTES):
-            docs, starts = table.column("id").to_numpy(), table.column("start").to_numpy()
-            which, low, high = repeats(table.column("bytes").to_pylist(), docs, starts, length)
-            yield pa.RecordBatch.from_arrays([pa.array(docs[which]), pa.array(starts[which] + low), pa.array(starts[which] + high)], ["id", "start", "stop"])
+        """Ranges to remove (window null), and the digests of the windows that crowded shards leave."""
+        names = ["id", "start", "stop", "window"]
+        for table in whole_groups(batches, "shard", SHARD_BYTES):
+            docs, starts, texts = table.column("id").to_numpy(), table.column("start").to_numpy(), table.column("bytes").to_pylist()
+            which, low, high = repeats(texts, docs, starts, length)
+            yield pa.RecordBatch.from_arrays([pa.array(docs[which]), pa.array(starts[which] + low), pa.array(starts[which] + high), pa.nulls(len(which), pa.binary())], names)
+            left = {n: np.ones(len(texts[n]) - length + 1, bool) for n, crowded in enumerate(table.column("crowded").to_pylist()) if crowded}
+            for n, start, stop in zip(which.tolist(), low.tolist(), high.tolist()):
+                if n in left:
+                    left[n][start : stop - length + 1] = False
+            places = [(n, at) for n, stays in left.items() for at in np.flatnonzero(stays).tolist()]
+            owner, at = np.array(places, np.int64).reshape(-1, 2).T
+            windows = [xxhash.xxh3_128_digest(texts[n][at : at + length]) for n, at in places]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[owner]), pa.array(starts[owner] + at), pa.array(starts[owner] + at + length), pa.array(windows, pa.binary())], names)
 
     return compare
 
@@ -195,35 +231,41 @@ def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text, ranges, more in zip(*(batch.column(c).to_pylist() for c in ("text", "ranges", "more"))):
             text = (text or "").encode()
-            spans = [(r["start"], r["stop"]) for r in ranges or () if r["anchor"] is None] + [(r["start"], r["stop"]) for r in more or ()]
+            spans = [(r["start"], r["stop"]) for r in ranges or () if r["shard"] is None] + [(r["start"], r["stop"]) for r in more or ()]
             kept, runs = remaining(text, spans)
             rows.append((kept, len(text), len(text) - len(kept), runs))
         columns = list(zip(*rows))
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, id_column: str, text_column: str, length: int, crowd: int = CROWD) -> DataFrame:
     """(id, text, ranges, more): every document with its byte ranges that stand earlier in the corpus."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.select(F.coalesce("id", F.lit(-(1 << 63))).alias("id"), "text")
     cut = known.mapInArrow(_cut(length), "anchor long, content long, id long, place long")
-    settled = stored(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle, "id long, start long, stop long, anchor long"), "segments")
-    ranges = settled.groupBy("id").agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("ranges"))
+    dealt = cut.repartition("anchor").sortWithinPartitions("anchor", "content")
+    settled = stored(dealt.mapInArrow(_settle(crowd), "id long, start long, stop long, shard long, crowded boolean"), "segments")
+    ranges = settled.groupBy("id").agg(F.collect_list(F.struct("start", "stop", "shard", "crowded")).alias("ranges"))
     told = known.join(ranges, "id", "left")
-    contested = told.mapInArrow(_contested, "anchor long, id long, start long, bytes binary").repartition("anchor").sortWithinPartitions("anchor")
-    more = contested.mapInArrow(_compare(length), "id long, start long, stop long").groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("more"))
+    contested = told.mapInArrow(_contested, "shard long, crowded boolean, id long, start long, bytes binary").repartition("shard").sortWithinPartitions("shard")
+    compared = stored(contested.mapInArrow(_compare(length), "id long, start long, stop long, window binary"), "compared")
+    first = F.min(F.struct("id", "start")).over(Window.partitionBy("window"))
+    across = compared.where("window IS NOT NULL").withColumn("first", first).where(F.struct("id", "start") != F.col("first")).drop("first")
+    more = compared.where("window IS NULL").unionByName(across).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("more"))
     return told.join(more, "id", "left")
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100, crowd: int = CROWD) -> DataFrame:
     """One row per document: the bytes that stay (`kept`), its bytes before, and how many are removed in how many runs.
 
     A byte goes if a string of `length` bytes that covers it also starts
     earlier: in a smaller id, or before in the same text. Null texts are empty.
     Ids are integers; null counts as the smallest. Rows that share an id share
-    their removed ranges, cut to each text.
+    their removed ranges, cut to each text. `crowd` bounds how many different
+    segments around one shared passage are compared in one shard; it doesn't
+    change the result.
     """
-    found = repeated_ranges(docs, id_column, text_column, length)
+    found = repeated_ranges(docs, id_column, text_column, length, crowd)
     out = found.mapInArrow(_finish, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return out.select(F.when(F.col("id") > -(1 << 63), F.col("id")).alias(id_column), "kept", "n_bytes", "n_removed", "n_spans")
 

@@ -6,8 +6,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from fluxcast.llm.repeated_text import remove_repeats
+from fluxcast.llm.repeated_text import _settle, remove_repeats, repeated_ranges
 from fluxcast.llm.suffix_array import SEPARATOR, common_prefixes, suffix_array
 
 
@@ -58,6 +59,31 @@ def test_removes_what_stands_earlier(spark):
     assert [(a, bytes(b), *rest) for a, b, *rest in found] == plain_removal(rows)
 
 
+def test_a_passage_in_a_third_of_all_documents_is_dealt_over_many_shards(spark):
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(300)
+    rows = [(i, prose(rng.randint(0, 150)) + (passage if i % 3 == 0 else "") + prose(rng.randint(0, 150))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    crowd = 16
+    found = sorted(map(tuple, remove_repeats(docs, crowd=crowd).collect()))
+    assert [(a, bytes(b), *rest) for a, b, *rest in found] == plain_removal(rows)
+    segments = repeated_ranges(docs, "doc_id", "text", 100, crowd).selectExpr("explode(ranges) AS r").where("r.shard IS NOT NULL")
+    shards = [r["count"] for r in segments.groupBy("r.shard").count().collect()]
+    assert sum(shards) > 200 and max(shards) <= crowd
+
+
+def test_crowded_anchors_stay_split_where_tables_end_within_them():
+    contents = np.arange(300_000)
+    anchors = np.where(contents < 10, contents, 50)
+    columns = [pa.array(c) for c in (anchors, contents, contents, np.full(len(contents), 7 * (1 << 20) + 120))]
+    batches = pa.Table.from_arrays(columns, ["anchor", "content", "id", "place"]).to_batches(10_000)
+    out = pa.Table.from_batches(_settle(1000)(batches))
+    shards = np.unique(out["shard"].to_numpy(), return_counts=True)[1]
+    assert sorted(out["id"].to_pylist()) == list(range(10, 300_000)) and all(out["crowded"].to_pylist())
+    assert max(shards) == 1000 and len(shards) == 300
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(empty).collect() == []
