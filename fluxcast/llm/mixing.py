@@ -3,7 +3,8 @@
 Every source gets words in proportion to its weight, but never more than a
 number of epochs over itself; what it cannot take is shared among the others
 by weight, until none is above its cap. Documents then repeat whole epochs, and
-a seeded draw picks those that repeat once more.
+a seeded draw picks those that repeat once more. In sources of few, long
+documents a few of these choices are turned around to come nearer to the target.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from fluxcast.session import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 CELL_BITS = 50
+TURNS = 4
 
 
 def cycled_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
@@ -38,6 +40,32 @@ def fill_level(sources: DataFrame, total: float) -> float:
         level, clamped = max(level, (total - (cap or 0.0)) / weight), count
 
 
+def _extra() -> F.Column:
+    """Whether a document repeats once more than its whole source does."""
+    return F.coalesce(F.col("draw") < F.col("bound"), F.lit(False)) != F.array_contains("turned", F.col("draw"))
+
+
+def turn_nearer(sized: DataFrame, plan: DataFrame, max_epochs: int, turns: int = TURNS) -> DataFrame:
+    """The plan with up to `turns` draws per source whose choice is turned around (`turned`).
+
+    Each time it is the draw that brings the source's words nearest to its
+    target; only the best one per source leaves a task. A source ends early
+    where no single draw would bring it nearer.
+    """
+    drawn = stored(sized.groupBy("key", "draw").agg(F.sum("size").alias("size")), "draws")
+    plan = plan.withColumn("turned", F.array().cast("array<long>"))
+    held = drawn.join(plan.select("key", "bound", "turned"), "key").groupBy("key").agg(F.sum(F.when(_extra(), F.col("size")).otherwise(0)).alias("held"))
+    plan = stored(plan.join(held, "key").withColumn("off", F.col("held") - F.col("rest")).drop("held", "rest"), "mix-plan")
+    after = F.col("off") + F.when(_extra(), -F.col("size")).otherwise(F.col("size"))
+    for _ in range(turns):
+        free = (_extra() | (F.col("whole") < max_epochs)) & ~F.array_contains("turned", F.col("draw"))
+        nearer = drawn.join(plan.select("key", "bound", "turned", "whole", "off"), "key").where(free & (F.abs(after) < F.abs("off")))
+        best = nearer.groupBy("key").agg(F.min(F.struct(F.abs(after).alias("distance"), "draw", after.alias("after"))).alias("best"))
+        turned = F.when(F.col("best").isNull(), F.col("turned")).otherwise(F.concat("turned", F.array("best.draw")))
+        plan = stored(plan.join(best, "key", "left").withColumn("turned", turned).withColumn("off", F.coalesce("best.after", "off")).drop("best"), "mix-plan")
+    return plan.drop("off")
+
+
 def plan_mix(
     docs: DataFrame, weights=cycled_weights, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
     max_epochs: int = 3, share: float = 1.0, seed: int = 42,
@@ -47,7 +75,8 @@ def plan_mix(
     `weights` maps the table of sources to (source, weight). Documents of a
     source are ordered by a seeded hash of id and text; `whole` repetitions go
     to all of them and one more to those whose `draw` is below `bound`, chosen
-    so that their words come nearest to the target. The bound comes from sums
+    so that their words come near the target, except that the few draws in
+    `turned` are decided the other way to come nearer. The bound comes from sums
     over cells of the hash range and a running sum within one cell, so no task
     holds a whole source. Null texts have size 0, a null source is a source,
     and equal rows draw alike.
@@ -86,11 +115,12 @@ def plan_mix(
         )
         .select("key", F.coalesce("first_left", F.col("last") + 1).alias("bound"))
     )
-    return sized, stored(wanted.join(bounds, "key", "left").drop("weight", "cap", "rest"), "mix-plan")
+    plan = stored(wanted.join(bounds, "key", "left").drop("weight", "cap"), "mix-plan")
+    return sized, turn_nearer(sized, plan, max_epochs)
 
 
 def _repeats() -> F.Column:
-    return F.col("whole") + F.when(F.col("draw") < F.col("bound"), 1).otherwise(0)
+    return F.col("whole") + F.when(_extra(), 1).otherwise(0)
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:

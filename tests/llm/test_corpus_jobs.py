@@ -240,6 +240,23 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, copy), (0, other), (1, alone + " x"), (3, "")])
 
 
+def test_sources_of_few_long_documents_come_near_their_targets(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * int(10 ** rng.uniform(1, 3.5)), f"s{i % 12:02d}") for i in range(480)]
+    rows += [(1000 + i // 3, f"x{i // 3} " * (50 + i // 3), "twice") for i in range(120)]
+    found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)).toPandas()
+    assert len(found) == len(rows) and (found["taken"] <= 3 * found["size"]).all()
+    misses = []
+    for (total, target), source in found.groupby(["source_size", "target"]):
+        rows_of_one = source.groupby("doc_id")[["size", "taken"]].sum()
+        more = rows_of_one["taken"] > target // total * rows_of_one["size"]
+        off = source["taken"].sum() - target
+        nearer = (off + rows_of_one["size"].where(~more, -rows_of_one["size"])).abs().min()
+        assert abs(off) < 0.002 * target or abs(off) <= nearer  # no other choice for a single document would do better
+        misses.append(abs(off) / target)
+    assert sorted(misses)[len(misses) // 2] < 0.001 and max(misses) < 0.05
+
+
 def test_mixing_keeps_clashing_columns(spark):
     rng = random.Random(23)
     rows = [(i, " ".join(prose(rng, 20)), f"s{i % 3}", i, i, i) for i in range(60)]
