@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fluxcast.operators.grid import fill_gaps, regular_grid
+from fluxcast.operators.grid import fill_gaps, regular_grid, with_borders
 
 KEYS = ["series_id"]
 
@@ -25,3 +25,7 @@ def largest_task_share(rows) -> float:
 def test_filled_grid_is_spread(minutes):
     grid = regular_grid(minutes, KEYS, ["long_flux"])
     assert largest_task_share(fill_gaps(grid, KEYS, ["long_flux"], "interpolate")) < 0.5
+
+
+def test_day_chunks_with_borders_are_spread(minutes):
+    assert largest_task_share(with_borders(minutes, KEYS, 15, 15)) < 0.5
