@@ -1,11 +1,14 @@
-"""Long series are dealt over the tasks by day, however well their rows compress."""
+"""Long series are dealt over the tasks by day, however well their rows compress, and stay off the driver."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fluxcast.operators.forecast import LinearBundle
 from fluxcast.operators.grid import fill_gaps, regular_grid, with_borders
+from fluxcast.plans.requests import backtest
 
 KEYS = ["series_id"]
 
@@ -29,3 +32,12 @@ def test_filled_grid_is_spread(minutes):
 
 def test_day_chunks_with_borders_are_spread(minutes):
     assert largest_task_share(with_borders(minutes, KEYS, 15, 15)) < 0.5
+
+
+def test_backtest_keeps_forecast_minutes_off_the_driver(minutes):
+    one = np.ones(1)
+    bundle = LinearBundle("last", 1, 1, np.zeros(2), np.ones(2), 0 * one, one, np.array([[1.0, 0.0]]), 0 * one)
+    scores = backtest(minutes.withColumn("short_flux", F.lit(1e-7)), bundle, ("2024-06-10 00:00:00",))
+    assert [(r["n"], r["accuracy"]) for r in scores.collect()] == [(1440, 1.0)]
+    joins = [line for line in scores._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
